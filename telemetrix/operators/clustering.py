@@ -16,6 +16,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telemetrix.session import spread_by_key
+
 LOCATION_CLASS_SCHEMA = "user_id long, lat_k long, lon_k long, location_class string, n_pings long"
 TIMING_CLASS_SCHEMA = "user_id long, second_of_day int, timing_class string, n_pings long"
 
@@ -102,7 +104,13 @@ def location_classes(located: DataFrame) -> DataFrame:
     """
     points = (located.where(F.col("user_id").isNotNull())
               .groupBy("user_id", "lat_k", "lon_k").agg(F.count(F.lit(1)).alias("n_pings")))
-    return points.groupBy("user_id").applyInPandas(classify_user_points, LOCATION_CLASS_SCHEMA)
+    return classify_points(points)
+
+
+def classify_points(points: DataFrame) -> DataFrame:
+    """(user_id, lat_k, lon_k, n_pings) -> location class per point."""
+    return spread_by_key(points, "user_id").groupBy("user_id").applyInPandas(
+        classify_user_points, LOCATION_CLASS_SCHEMA)
 
 
 # ------------------------------------------------------------------ timings
@@ -205,4 +213,5 @@ def timing_classes(pings: DataFrame) -> DataFrame:
     """
     counts = (pings.where(F.col("user_id").isNotNull())
               .groupBy("user_id", "second_of_day").agg(F.count(F.lit(1)).alias("n_pings")))
-    return counts.groupBy("user_id").applyInPandas(classify_user_seconds, TIMING_CLASS_SCHEMA)
+    return spread_by_key(counts, "user_id").groupBy("user_id").applyInPandas(
+        classify_user_seconds, TIMING_CLASS_SCHEMA)

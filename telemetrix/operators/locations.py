@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetrix.functions import geo
+from telemetrix.session import spread_by_key
 
 SPREAD_SCHEMA = "key_str string, key_long long, n_pairs long, total double, max_d double"
 
@@ -108,7 +109,7 @@ def pairwise_spread(points: DataFrame, key: str, prefix: str, block_size: int =
         F.col(key).cast("long").alias("key_long") if key != "device" else F.lit(None).cast("long").alias("key_long"),
         F.least("blk", "other").alias("b1"), F.greatest("blk", "other").alias("b2"),
         "blk", "lat_k", "lon_k")
-    parts = (pts.groupBy("key_str", "key_long", "b1", "b2")
+    parts = (spread_by_key(pts, "key_str", "key_long", "b1", "b2").groupBy("key_str", "key_long", "b1", "b2")
              .applyInPandas(_block_pair_spread, SPREAD_SCHEMA))
     key_col = F.col("key_str") if key == "device" else F.col("key_long")
     agg = parts.groupBy(key_col.alias(key)).agg(

@@ -65,9 +65,7 @@ class FeatureFrames:
     @property
     def location_classes(self) -> DataFrame:
         def build():
-            pts = self.user_points
-            return pts.groupBy("user_id").applyInPandas(
-                clustering.classify_user_points, clustering.LOCATION_CLASS_SCHEMA)
+            return clustering.classify_points(self.user_points)
         return self._get("location_classes", build)
 
     @property

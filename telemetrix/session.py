@@ -48,3 +48,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def spread_by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition by the group keys into the session's shuffle partition count.
+
+    Used in front of grouped Python work: an explicit partition count is kept
+    by adaptive execution (which would otherwise merge small shuffle
+    partitions and run all groups' CPU-heavy Python in one task), and the
+    grouped apply that follows reuses this partitioning without another shuffle.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
