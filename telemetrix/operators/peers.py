@@ -29,10 +29,16 @@ def peer_battery_fill(own: DataFrame, edges: DataFrame) -> DataFrame:
     """Median of co-users' own medians for each (user, period) lacking one.
 
     `own`: one row per user with `own_{P}` columns; `edges`: distinct
-    (user_id, device). A user with one device takes the device-level median
-    of its users' values (the user itself has no value for that period), so
-    no user pairs are formed. Users with several devices need the distinct
-    union of co-users, which is formed explicitly for those users only.
+    (user_id, device). The user itself has no value for such a period, so
+    it never contributes.
+
+    No (user, co-user) pairs are formed through a shared device. A user with
+    one device takes the median over that device's users. A user with several
+    devices sums the devices' value histograms (value, number of users) and
+    subtracts the extra copies of co-users met on two or more of the same
+    devices; those are found through pairs of devices held by one user, which
+    grow with each user's own device count only. The exact median of the
+    corrected histogram is a frequency-weighted percentile.
     """
     own_long = _own_long(own)
     needs = _needs(own)
@@ -48,12 +54,31 @@ def peer_battery_fill(own: DataFrame, edges: DataFrame) -> DataFrame:
               .select("user_id", "day_period", "fill"))
 
     multi_needs = needs.join(n_dev.where("n_dev > 1").select("user_id"), "user_id")
-    mine = multi_needs.join(e, "user_id")
-    peers = (mine.join(e.withColumnRenamed("user_id", "peer"), "device")
-             .where(F.col("peer") != F.col("user_id"))
-             .select("user_id", "day_period", "peer").distinct())
-    multi = (peers.join(own_long.withColumnRenamed("user_id", "peer"), ["peer", "day_period"])
-             .groupBy("user_id", "day_period").agg(F.median("med").alias("fill")))
+    histogram = (e.join(own_long, "user_id").groupBy("device", "day_period", "med")
+                 .agg(F.count(F.lit(1)).alias("w")))
+    summed = (multi_needs.join(e, "user_id").join(histogram, ["device", "day_period"])
+              .select("user_id", "day_period", "med", "w"))
+
+    # Device pairs (a < b) held by one user; a co-user on c of a user's
+    # devices is counted c times above and meets c*(c-1)/2 of its pairs.
+    multi_edges = e.join(n_dev.where("n_dev > 1").select("user_id"), "user_id")
+    pairs = (multi_edges.alias("x").join(multi_edges.alias("y"), "user_id")
+             .where(F.col("x.device") < F.col("y.device"))
+             .select("user_id", F.col("x.device").alias("a"), F.col("y.device").alias("b")))
+    needing = multi_needs.select("user_id").distinct()
+    met = (pairs.join(needing, "user_id")
+           .join(pairs.withColumnRenamed("user_id", "peer"), ["a", "b"])
+           .where(F.col("peer") != F.col("user_id"))
+           .groupBy("user_id", "peer").agg(F.count(F.lit(1)).alias("k")))
+    copies = (F.lit(1.0) + F.sqrt(F.lit(1.0) + F.lit(8.0) * F.col("k"))) / F.lit(2.0)
+    extra = (met.withColumn("c", F.round(copies).cast("long"))
+             .join(own_long.withColumnRenamed("user_id", "peer"), "peer")
+             .join(multi_needs, ["user_id", "day_period"])
+             .select("user_id", "day_period", "med", (F.lit(1) - F.col("c")).alias("w")))
+    weights = (summed.unionByName(extra).groupBy("user_id", "day_period", "med")
+               .agg(F.sum("w").alias("w")).where(F.col("w") > 0))
+    multi = weights.groupBy("user_id", "day_period").agg(
+        F.percentile(F.col("med"), 0.5, F.col("w")).alias("fill"))
     return single.unionByName(multi)
 
 
