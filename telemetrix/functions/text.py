@@ -38,13 +38,19 @@ def brand_bucket(brand: Column) -> Column:
     return F.when(brand.isin(KNOWN_BRANDS), brand).otherwise(F.lit("Other"))
 
 
+def carrier_letters(carrier: Column) -> Column:
+    """Upper-case, every character other than ASCII letters and space turned
+    into a space, runs of spaces collapsed, trimmed."""
+    return F.trim(F.regexp_replace(F.regexp_replace(F.upper(carrier), r"[^A-Z ]", " "), r" +", " "))
+
+
 def carrier_bucket(carrier: Column) -> Column:
-    """Normalise a carrier name into JIO, AIRTEL, VODAFONE, BSNL or Other.
+    """Normalise a carrier name into JIO, AIRTEL, VODAFONE, BSNL or Other."""
+    return carrier_bucket_of_letters(carrier_letters(carrier))
 
-    Upper-cases, turns every character other than ASCII letters and space into
-    a space, collapses spaces, then applies the first matching rule.
-    """
-    norm = F.trim(F.regexp_replace(F.regexp_replace(F.upper(carrier), r"[^A-Z ]", " "), r" +", " "))
+
+def carrier_bucket_of_letters(norm: Column) -> Column:
+    """First matching rule over normalised carrier letters."""
     return (
         F.when(norm.contains("JIO"), F.lit("JIO"))
         .when(norm.contains("AIRT"), F.lit("AIRTEL"))

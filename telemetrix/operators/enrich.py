@@ -108,7 +108,9 @@ def with_carrier_bucket(df: DataFrame) -> DataFrame:
 
 def finish_carrier(df: DataFrame) -> DataFrame:
     filled = F.coalesce(non_blank(F.col("carrier")), F.col("dev_carrier"))
-    return df.withColumn("carrier_bucket", text.carrier_bucket(filled)).drop("dev_carrier")
+    df = df.withColumn("_carrier_letters", text.carrier_letters(filled))
+    return (df.withColumn("carrier_bucket", text.carrier_bucket_of_letters(F.col("_carrier_letters")))
+            .drop("dev_carrier", "_carrier_letters"))
 
 
 def with_brand_bucket(df: DataFrame) -> DataFrame:

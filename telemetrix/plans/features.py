@@ -34,21 +34,26 @@ class FeatureFrames:
     persist: bool = True
     _memo: dict = field(default_factory=dict)
 
-    def _get(self, name, build):
+    def _get(self, name, build, keep: bool = False):
+        """Build a frame once. `keep` frames feed several later branches; with
+        `persist` they are checkpointed so each is computed exactly once."""
         if name not in self._memo:
-            self._memo[name] = build()
+            df = build()
+            self._memo[name] = materialize(df) if (keep and self.persist) else df
         return self._memo[name]
 
+    @property
+    def base(self) -> DataFrame:
+        """The distinct pings, computed once; every branch of the plan reads them."""
+        return self._get("base", lambda: self.pings, keep=True)
+
     @property
     def enriched(self) -> DataFrame:
-        def build():
-            df = enrich.enrich(self.pings)
-            return materialize(df) if self.persist else df
-        return self._get("enriched", build)
+        return self._get("enriched", lambda: enrich.enrich(self.base), keep=True)
 
     @property
     def edges(self) -> DataFrame:
-        return self._get("edges", lambda: graph.user_device_edges(self.enriched))
+        return self._get("edges", lambda: graph.user_device_edges(self.enriched), keep=True)
 
     @property
     def located(self) -> DataFrame:
@@ -66,11 +71,11 @@ class FeatureFrames:
     def location_classes(self) -> DataFrame:
         def build():
             return clustering.classify_points(self.user_points)
-        return self._get("location_classes", build)
+        return self._get("location_classes", build, keep=True)
 
     @property
     def timing_classes(self) -> DataFrame:
-        return self._get("timing_classes", lambda: clustering.timing_classes(self.enriched))
+        return self._get("timing_classes", lambda: clustering.timing_classes(self.enriched), keep=True)
 
     @property
     def classed(self) -> DataFrame:
@@ -90,7 +95,7 @@ class FeatureFrames:
             rows = self.classed.where(F.col("location_class").isNotNull())
             numbered = sessions.sessionize(rows.select("user_id", "_id", "updatedAt", "location_class"))
             return sessions.session_table(numbered)
-        return self._get("sessions", build)
+        return self._get("sessions", build, keep=True)
 
     @property
     def user_profile(self) -> DataFrame:
@@ -103,7 +108,7 @@ class FeatureFrames:
                     + sessions.sensors_by_class_aggs("timing_class", "timing")
                     + sessions.entries_by_class_aggs("timing_class", "timing"))
             return self.classed.groupBy("user_id").agg(*aggs)
-        return self._get("user_profile", build)
+        return self._get("user_profile", build, keep=True)
 
     @property
     def device_profile(self) -> DataFrame:
@@ -118,11 +123,11 @@ class FeatureFrames:
                     .fillna(0, subset=["n_users", "device_different_locations_visited"])
                     .fillna(0.0, subset=["Device_Max_Movement", "Device_Average_Movement",
                                          "Device_Total_Movement"]))
-        return self._get("device_profile", build)
+        return self._get("device_profile", build, keep=True)
 
     @property
     def modal(self) -> DataFrame:
-        return self._get("modal", lambda: locations.modal_location(self.pings))
+        return self._get("modal", lambda: locations.modal_location(self.base))
 
     @property
     def address_flags(self) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -43,7 +44,11 @@ def materialize(df: DataFrame) -> DataFrame:
     executor loss recomputes from the checkpoint instead of from raw input.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cache first: writing a reliable checkpoint otherwise recomputes the input.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def table_path(data_dir: str, name: str) -> str:

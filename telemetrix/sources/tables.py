@@ -23,13 +23,14 @@ def read_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_pings(pings: DataFrame) -> DataFrame:
-    """One row per delivered ping.
+    """One row per delivered ping: whole-row repeats count once.
 
-    Rows sharing an `_id` are whole-row copies of one delivery, so keeping one
-    row per `_id` removes repeats. The shuffle is keyed by the high-cardinality
-    `_id`, which stays even under heavy user or device skew.
+    A whole-row DISTINCT runs as a hash aggregation on the row itself, while
+    keeping one row per `_id` would need a sort-based aggregation of every
+    other column. The shuffle hashes whole rows, so it stays even under heavy
+    user or device skew.
     """
-    return pings.dropDuplicates(["_id"])
+    return pings.distinct()
 
 
 def read_targets(spark: SparkSession, data_dir: str) -> DataFrame:
