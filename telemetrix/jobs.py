@@ -16,7 +16,7 @@ from telemetrix.operators import sessions as sess
 from telemetrix.plans import features as feat
 from telemetrix.plans import model, targets as tgt
 from telemetrix.schema import DAY_PERIODS
-from telemetrix.session import new_output_path
+from telemetrix.session import materialize, new_output_path
 from telemetrix.sources import ping_docs, tables
 from telemetrix.streaming import day_periods as stream_periods
 from telemetrix.streaming import sessions as stream_sessions_mod
@@ -540,7 +540,7 @@ def approx_battery_median_by_period(spark: SparkSession, data_dir: str) -> DataF
 def profitability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic model of the profitability label from behavioural features."""
     fr = _frames(spark, data_dir, persist=True)
-    feats = feat.user_features(fr, _selected(spark, data_dir))
+    feats = materialize(feat.user_features(fr, _selected(spark, data_dir)))
     fitted = model.train(feats, tables.read_targets(spark, data_dir))
     return model.coefficients(spark, fitted)
 
@@ -548,6 +548,6 @@ def profitability_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def profitability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of a profitable outcome for every scored target."""
     fr = _frames(spark, data_dir, persist=True)
-    feats = feat.user_features(fr, _selected(spark, data_dir))
+    feats = materialize(feat.user_features(fr, _selected(spark, data_dir)))
     fitted = model.train(feats, tables.read_targets(spark, data_dir))
     return model.score(fitted, feats)

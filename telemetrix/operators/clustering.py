@@ -96,7 +96,7 @@ def classify_user_points(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def location_classes(located: DataFrame) -> DataFrame:
+def location_classes(located: DataFrame, max_points_in_task: int = 50_000) -> DataFrame:
     """Location class of each distinct point of each user.
 
     `located`: located pings with non-null `user_id` and grid keys. Returns
@@ -104,13 +104,83 @@ def location_classes(located: DataFrame) -> DataFrame:
     """
     points = (located.where(F.col("user_id").isNotNull())
               .groupBy("user_id", "lat_k", "lon_k").agg(F.count(F.lit(1)).alias("n_pings")))
-    return classify_points(points)
+    return classify_points(points, max_points_in_task)
 
 
-def classify_points(points: DataFrame) -> DataFrame:
-    """(user_id, lat_k, lon_k, n_pings) -> location class per point."""
-    return spread_by_key(points, "user_id").groupBy("user_id").applyInPandas(
+def classify_points(points: DataFrame, max_points_in_task: int = 50_000) -> DataFrame:
+    """(user_id, lat_k, lon_k, n_pings) -> location class per point.
+
+    Users with at most `max_points_in_task` distinct points are fitted in one
+    Python task each; larger users run the same algorithm as distributed
+    iterations, so no task ever holds a very large user's points.
+    """
+    sizes = points.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    sized = points.join(sizes, "user_id")
+    small = sized.where(F.col("_n") <= max_points_in_task).drop("_n")
+    large = sized.where(F.col("_n") > max_points_in_task).drop("_n")
+    fitted_small = spread_by_key(small, "user_id").groupBy("user_id").applyInPandas(
         classify_user_points, LOCATION_CLASS_SCHEMA)
+    if large.limit(1).count() == 0:
+        return fitted_small
+    return fitted_small.unionByName(kmeans3_distributed(large))
+
+
+def _dist2(lat, lon, clat, clon):
+    return (lat - clat) * (lat - clat) + (lon - clon) * (lon - clon)
+
+
+def _assign_expr(prefix: str = "c"):
+    d = [_dist2(F.col("lat"), F.col("lon"), F.col(f"{prefix}{k}_lat"), F.col(f"{prefix}{k}_lon")) for k in range(3)]
+    return (F.when((d[0] <= d[1]) & (d[0] <= d[2]), F.lit(0))
+            .when(d[1] <= d[2], F.lit(1)).otherwise(F.lit(2)))
+
+
+def kmeans3_distributed(points: DataFrame, max_rounds: int = 300) -> DataFrame:
+    """The same 3-means as `kmeans3`, for users too large for one task.
+
+    Each round is a grouped mean per (user, cluster) and a join of the small
+    per-user centre table back to the points; the labelled points are
+    checkpointed every round, and the loop ends when no label changes.
+    Only users with three or more distinct points should be passed.
+    """
+    from telemetrix.session import materialize
+
+    pts = materialize(points.select(
+        "user_id", "lat_k", "lon_k", "n_pings",
+        (F.col("lat_k") / F.lit(1000.0)).alias("lat"), (F.col("lon_k") / F.lit(1000.0)).alias("lon")))
+    lowest = pts.groupBy("user_id").agg(
+        F.min_by(F.struct("lat", "lon"), F.struct("lat_k", "lon_k")).alias("c0"))
+    cent = lowest.select("user_id", F.col("c0.lat").alias("c0_lat"), F.col("c0.lon").alias("c0_lon"))
+    near = pts.join(cent, "user_id").withColumn("_d", _dist2(F.col("lat"), F.col("lon"), F.col("c0_lat"), F.col("c0_lon")))
+    for k in (1, 2):
+        far = near.groupBy("user_id").agg(F.max_by(
+            F.struct("lat", "lon"), F.struct("_d", -F.col("lat_k"), -F.col("lon_k"))).alias("c"))
+        cent = cent.join(far.select("user_id", F.col("c.lat").alias(f"c{k}_lat"), F.col("c.lon").alias(f"c{k}_lon")),
+                         "user_id")
+        near = (pts.join(cent, "user_id").withColumn("_d", F.least(*[
+            _dist2(F.col("lat"), F.col("lon"), F.col(f"c{j}_lat"), F.col(f"c{j}_lon")) for j in range(k + 1)])))
+    cent = materialize(cent)
+    labelled = materialize(pts.join(cent, "user_id").select(*pts.columns, _assign_expr().alias("label")))
+    for _ in range(max_rounds):
+        means = labelled.groupBy("user_id").agg(*[
+            x for k in range(3) for x in (F.avg(F.when(F.col("label") == k, F.col("lat"))).alias(f"m{k}_lat"),
+                                          F.avg(F.when(F.col("label") == k, F.col("lon"))).alias(f"m{k}_lon"))])
+        cent = materialize(cent.join(means, "user_id").select("user_id", *[
+            F.coalesce(F.col(f"m{k}_{a}"), F.col(f"c{k}_{a}")).alias(f"c{k}_{a}") for k in range(3) for a in ("lat", "lon")]))
+        step = materialize(labelled.join(cent, "user_id").select(
+            *pts.columns, "label", _assign_expr().alias("new_label")))
+        changed = step.where(F.col("label") != F.col("new_label")).limit(1).count()
+        labelled = step.select(*pts.columns, F.col("new_label").alias("label"))
+        if changed == 0:
+            break
+    clusters = labelled.groupBy("user_id", "label").agg(
+        F.sum("n_pings").alias("_w"), F.min(F.struct("lat_k", "lon_k")).alias("_lowest"))
+    from pyspark.sql import Window
+    order = Window.partitionBy("user_id").orderBy(F.col("_w").desc(), F.col("_lowest"))
+    ranks = clusters.select("user_id", "label", (F.row_number().over(order) - 1).alias("_cls"))
+    return labelled.join(ranks, ["user_id", "label"]).select(
+        "user_id", "lat_k", "lon_k", F.concat(F.lit("class_"), F.col("_cls").cast("string")).alias("location_class"),
+        "n_pings")
 
 
 # ------------------------------------------------------------------ timings

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetrix.schema import FEATURE_COLUMNS, STRING_FEATURES
+from telemetrix.session import materialize
 
 NUMERIC_FEATURES = [c for c in FEATURE_COLUMNS if c not in STRING_FEATURES]
 
@@ -40,7 +41,10 @@ def pipeline(reg: float = 0.01) -> Pipeline:
 
 
 def train(features: DataFrame, targets: DataFrame, reg: float = 0.01) -> PipelineModel:
-    data = labelled(_prepared(features), targets)
+    """Fit on labelled feature rows. The training table is checkpointed first:
+    the optimiser passes over it many times and must not re-run the feature
+    plan on each pass."""
+    data = materialize(labelled(_prepared(features), targets))
     return pipeline(reg).fit(data)
 
 

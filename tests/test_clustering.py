@@ -109,3 +109,18 @@ def test_location_classes_numbered_by_pings():
     out = clustering.classify_user_points(pdf)
     got = dict(zip(out["lat_k"], out["location_class"]))
     assert got == {0: "class_2", 1: "class_2", 1000: "class_0", 1001: "class_0", 5000: "class_1", 5001: "class_1"}
+
+
+def test_distributed_kmeans_matches_in_task(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for user in range(1, 6):
+        n = int(rng.integers(3, 60))
+        keys = {(int(a), int(b)) for a, b in rng.integers(0, 3000, size=(n, 2))}
+        rows += [(user, a, b, int(rng.integers(1, 5))) for a, b in sorted(keys)]
+    points = spark.createDataFrame(rows, "user_id long, lat_k long, lon_k long, n_pings long")
+    in_task = {(r.user_id, r.lat_k, r.lon_k): r.location_class
+               for r in clustering.classify_points(points).collect()}
+    spread = {(r.user_id, r.lat_k, r.lon_k): r.location_class
+              for r in clustering.classify_points(points, max_points_in_task=2).collect()}
+    assert spread == in_task
