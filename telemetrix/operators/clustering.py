@@ -2,8 +2,8 @@
 
 Spark pre-aggregates each user's input to a bounded summary (distinct grid
 points with ping counts; distinct seconds of day with counts, at most 86,400
-per user) and `applyInPandas` fits one small model per user, with users
-spread across tasks by the `groupBy` shuffle.
+per user); one small model is fitted per user in Python, many users per Arrow
+batch, with users spread across tasks by a hash partitioning on the user.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetrix.session import spread_by_key
+from telemetrix.operators.grouped import map_key_groups
 
 LOCATION_CLASS_SCHEMA = "user_id long, lat_k long, lon_k long, location_class string, n_pings long"
 TIMING_CLASS_SCHEMA = "user_id long, second_of_day int, timing_class string, n_pings long"
@@ -75,25 +75,31 @@ def _number_clusters(labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.array([rank[k] for k in labels])
 
 
+CLASS_NAMES = np.array(["class_0", "class_1", "class_2"], dtype=object)
+
+
+def point_classes(lat_k: np.ndarray, lon_k: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Class index of each of one user's distinct points, sorted by (lat_k, lon_k)."""
+    n = len(lat_k)
+    if n == 1:
+        return np.zeros(1, dtype=int)
+    if n == 2:
+        return np.array([0, 1]) if weights[0] >= weights[1] else np.array([1, 0])
+    pts = np.column_stack([lat_k / 1000.0, lon_k / 1000.0])
+    return _number_clusters(kmeans3(pts), weights)
+
+
+def _points_of_user(key: tuple, cols: dict) -> dict:
+    cls = point_classes(cols["lat_k"], cols["lon_k"], cols["n_pings"])
+    return {"user_id": np.full(len(cls), key[0], dtype=np.int64), "lat_k": cols["lat_k"], "lon_k": cols["lon_k"],
+            "location_class": CLASS_NAMES[cls], "n_pings": cols["n_pings"]}
+
+
 def classify_user_points(pdf: pd.DataFrame) -> pd.DataFrame:
     """One user's distinct points (lat_k, lon_k, n_pings) -> location class."""
     pdf = pdf.sort_values(["lat_k", "lon_k"], kind="mergesort").reset_index(drop=True)
-    n = len(pdf)
-    weights = pdf["n_pings"].to_numpy()
-    if n == 1:
-        cls = np.zeros(1, dtype=int)
-    elif n == 2:
-        cls = np.array([0, 1]) if weights[0] >= weights[1] else np.array([1, 0])
-    else:
-        pts = np.column_stack([pdf["lat_k"].to_numpy() / 1000.0, pdf["lon_k"].to_numpy() / 1000.0])
-        cls = _number_clusters(kmeans3(pts), weights)
-    return pd.DataFrame({
-        "user_id": pdf["user_id"].to_numpy(),
-        "lat_k": pdf["lat_k"].to_numpy(),
-        "lon_k": pdf["lon_k"].to_numpy(),
-        "location_class": [f"class_{c}" for c in cls],
-        "n_pings": weights,
-    })
+    out = _points_of_user((pdf["user_id"].iloc[0],), {c: pdf[c].to_numpy() for c in ("lat_k", "lon_k", "n_pings")})
+    return pd.DataFrame(out)
 
 
 def location_classes(located: DataFrame, max_points_in_task: int = 50_000) -> DataFrame:
@@ -118,8 +124,7 @@ def classify_points(points: DataFrame, max_points_in_task: int = 50_000) -> Data
     sized = points.join(sizes, "user_id")
     small = sized.where(F.col("_n") <= max_points_in_task).drop("_n")
     large = sized.where(F.col("_n") > max_points_in_task).drop("_n")
-    fitted_small = spread_by_key(small, "user_id").groupBy("user_id").applyInPandas(
-        classify_user_points, LOCATION_CLASS_SCHEMA)
+    fitted_small = map_key_groups(small, ["user_id"], ["lat_k", "lon_k"], _points_of_user, LOCATION_CLASS_SCHEMA)
     if large.limit(1).count() == 0:
         return fitted_small
     return fitted_small.unionByName(kmeans3_distributed(large))
@@ -250,15 +255,12 @@ def three_groups(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return groups
 
 
-def classify_user_seconds(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One user's (second_of_day, n_pings) -> timing class."""
-    pdf = pdf.sort_values("second_of_day", kind="mergesort").reset_index(drop=True)
-    secs = pdf["second_of_day"].to_numpy()
-    weights = pdf["n_pings"].to_numpy()
+def second_classes(secs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Class index of each of one user's distinct seconds of day, sorted ascending."""
     minutes = secs // 60
     distinct_minutes = np.unique(minutes)
     if len(distinct_minutes) == 1:
-        cls = np.zeros(len(pdf), dtype=int)
+        cls = np.zeros(len(secs), dtype=int)
     elif len(distinct_minutes) == 2:
         first = distinct_minutes[0]
         n_first = weights[minutes == first].sum()
@@ -267,12 +269,20 @@ def classify_user_seconds(pdf: pd.DataFrame) -> pd.DataFrame:
         cls = np.where(minutes == top, 0, 1)
     else:
         cls = three_groups(secs, weights)
-    return pd.DataFrame({
-        "user_id": pdf["user_id"].to_numpy(),
-        "second_of_day": secs.astype("int32"),
-        "timing_class": [f"class_{c}" for c in cls],
-        "n_pings": weights,
-    })
+    return cls
+
+
+def _seconds_of_user(key: tuple, cols: dict) -> dict:
+    cls = second_classes(cols["second_of_day"], cols["n_pings"])
+    return {"user_id": np.full(len(cls), key[0], dtype=np.int64), "second_of_day": cols["second_of_day"],
+            "timing_class": CLASS_NAMES[cls], "n_pings": cols["n_pings"]}
+
+
+def classify_user_seconds(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One user's (second_of_day, n_pings) -> timing class."""
+    pdf = pdf.sort_values("second_of_day", kind="mergesort").reset_index(drop=True)
+    out = _seconds_of_user((pdf["user_id"].iloc[0],), {c: pdf[c].to_numpy() for c in ("second_of_day", "n_pings")})
+    return pd.DataFrame(out)
 
 
 def timing_classes(pings: DataFrame) -> DataFrame:
@@ -283,5 +293,4 @@ def timing_classes(pings: DataFrame) -> DataFrame:
     """
     counts = (pings.where(F.col("user_id").isNotNull())
               .groupBy("user_id", "second_of_day").agg(F.count(F.lit(1)).alias("n_pings")))
-    return spread_by_key(counts, "user_id").groupBy("user_id").applyInPandas(
-        classify_user_seconds, TIMING_CLASS_SCHEMA)
+    return map_key_groups(counts, ["user_id"], ["second_of_day"], _seconds_of_user, TIMING_CLASS_SCHEMA)

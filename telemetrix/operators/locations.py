@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetrix.functions import geo
-from telemetrix.session import spread_by_key
+from telemetrix.operators.grouped import map_key_groups
 
-SPREAD_SCHEMA = "key_str string, key_long long, n_pairs long, total double, max_d double"
+SPREAD_SCHEMA = "k string, n_pairs long, total double, max_d double"
 
 # Python workers receive this module's functions by value, so executors need
 # no installed copy of the package.
@@ -51,12 +51,10 @@ def point_counts(points: DataFrame, key: str, name: str) -> DataFrame:
     return points.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
-def _block_pair_spread(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Distances between all point pairs of one block pair (or within one block)."""
-    b1, b2 = int(pdf["b1"].iloc[0]), int(pdf["b2"].iloc[0])
-    lat = pdf["lat_k"].to_numpy() / 1000.0
-    lon = pdf["lon_k"].to_numpy() / 1000.0
-    blk = pdf["blk"].to_numpy()
+def block_pair_spread(b1: int, b2: int, blk: np.ndarray, lat_k: np.ndarray, lon_k: np.ndarray) -> tuple:
+    """(pairs, sum, max) of distances between all point pairs of one block
+    pair, or within one block when b1 == b2."""
+    lat, lon = lat_k / 1000.0, lon_k / 1000.0
     total, max_d, n_pairs = 0.0, 0.0, 0
     if b1 == b2:
         n = len(lat)
@@ -66,8 +64,7 @@ def _block_pair_spread(pdf: pd.DataFrame) -> pd.DataFrame:
             d_lat = lat[i, None] - lat[None, :]
             d_lon = lon[i, None] - lon[None, :]
             d = np.sqrt(d_lat * d_lat + d_lon * d_lon)
-            upper = np.arange(n)[None, :] > i[:, None]
-            vals = d[upper]
+            vals = d[np.arange(n)[None, :] > i[:, None]]
             if vals.size:
                 total += float(vals.sum())
                 max_d = max(max_d, float(vals.max()))
@@ -83,9 +80,14 @@ def _block_pair_spread(pdf: pd.DataFrame) -> pd.DataFrame:
                 total += float(d.sum())
                 max_d = max(max_d, float(d.max()))
                 n_pairs += int(d.size)
-    row = {"key_str": pdf["key_str"].iloc[0], "key_long": pdf["key_long"].iloc[0],
-           "n_pairs": n_pairs, "total": total, "max_d": max_d}
-    return pd.DataFrame([row])
+    return n_pairs, total, max_d
+
+
+def _spread_of_block_pair(key: tuple, cols: dict) -> dict:
+    k, b1, b2 = key
+    n_pairs, total, max_d = block_pair_spread(int(b1), int(b2), cols["blk"], cols["lat_k"], cols["lon_k"])
+    return {"k": np.array([k], dtype=object), "n_pairs": np.array([n_pairs], dtype=np.int64),
+            "total": np.array([total]), "max_d": np.array([max_d])}
 
 
 def pairwise_spread(points: DataFrame, key: str, prefix: str, block_size: int = 2048) -> DataFrame:
@@ -93,10 +95,10 @@ def pairwise_spread(points: DataFrame, key: str, prefix: str, block_size: int =
     key's distinct points; all 0 with fewer than two points.
 
     No pair is ever a row. A key's points are hashed into ceil(n / block_size)
-    blocks; each point is sent to every block pair it belongs to, and one
-    Python task per block pair reduces its distances with NumPy to a count, a
-    sum and a maximum. A key with a third of all points is thus spread over
-    many tasks, each holding at most two blocks.
+    blocks; each point is sent to every block pair it belongs to, and each
+    block pair's distances are reduced in NumPy to a count, a sum and a
+    maximum, many block pairs per Arrow batch. A key with a third of all
+    points is thus spread over many tasks, each holding at most two blocks.
     """
     counts = points.groupBy(key).agg(F.count(F.lit(1)).alias("n_points"))
     pts = points.join(counts.where("n_points >= 2"), key)
@@ -104,15 +106,11 @@ def pairwise_spread(points: DataFrame, key: str, prefix: str, block_size: int =
     pts = pts.withColumn("nb", nb).withColumn(
         "blk", F.pmod(F.xxhash64("lat_k", "lon_k"), F.col("nb").cast("long")).cast("int"))
     pts = pts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)))
-    pts = pts.select(
-        F.col(key).cast("string").alias("key_str") if key == "device" else F.lit(None).cast("string").alias("key_str"),
-        F.col(key).cast("long").alias("key_long") if key != "device" else F.lit(None).cast("long").alias("key_long"),
-        F.least("blk", "other").alias("b1"), F.greatest("blk", "other").alias("b2"),
-        "blk", "lat_k", "lon_k")
-    parts = (spread_by_key(pts, "key_str", "key_long", "b1", "b2").groupBy("key_str", "key_long", "b1", "b2")
-             .applyInPandas(_block_pair_spread, SPREAD_SCHEMA))
-    key_col = F.col("key_str") if key == "device" else F.col("key_long")
-    agg = parts.groupBy(key_col.alias(key)).agg(
+    pts = pts.select(F.col(key).cast("string").alias("k"),
+                     F.least("blk", "other").alias("b1"), F.greatest("blk", "other").alias("b2"),
+                     "blk", "lat_k", "lon_k")
+    parts = map_key_groups(pts, ["k", "b1", "b2"], [], _spread_of_block_pair, SPREAD_SCHEMA)
+    agg = parts.groupBy(F.col("k").cast(points.schema[key].dataType).alias(key)).agg(
         F.max("max_d").alias(f"{prefix}_Max_Movement"),
         (F.sum("total") / F.sum("n_pairs")).alias(f"{prefix}_Average_Movement"),
         F.sum("total").alias(f"{prefix}_Total_Movement"))

@@ -124,3 +124,23 @@ def test_distributed_kmeans_matches_in_task(spark):
     spread = {(r.user_id, r.lat_k, r.lon_k): r.location_class
               for r in clustering.classify_points(points, max_points_in_task=2).collect()}
     assert spread == in_task
+
+
+def test_groups_spanning_arrow_batches(spark):
+    rng = np.random.default_rng(9)
+    rows = [(u, int(s), int(rng.integers(1, 4))) for u in range(1, 8)
+            for s in sorted(rng.choice(86400, size=int(rng.integers(1, 40)), replace=False))]
+    counts = spark.createDataFrame(rows, "user_id long, second_of_day int, n_pings long")
+    expected = {}
+    for u in range(1, 8):
+        pdf = pd.DataFrame([r for r in rows if r[0] == u], columns=["user_id", "second_of_day", "n_pings"])
+        out = clustering.classify_user_seconds(pdf)
+        expected.update({(u, s): c for s, c in zip(out["second_of_day"], out["timing_class"])})
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = clustering.map_key_groups(counts, ["user_id"], ["second_of_day"], clustering._seconds_of_user,
+                                        clustering.TIMING_CLASS_SCHEMA).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {(r.user_id, r.second_of_day): r.timing_class for r in got} == expected
+    assert len(got) == len(rows)
