@@ -36,7 +36,7 @@ def _devices(pings: DataFrame) -> DataFrame:
     return pings.where(F.col("device").isNotNull()).select("device").distinct()
 
 
-def _frames(spark: SparkSession, data_dir: str, persist: bool = False,
+def _frames(spark: SparkSession, data_dir: str, persist: bool = True,
             radius: float = feat.DEFAULT_RADIUS) -> feat.FeatureFrames:
     return feat.FeatureFrames(
         pings=_pings(spark, data_dir),

@@ -89,10 +89,16 @@ class FeatureFrames:
             return df
         return self._get("classed", build)
 
+    @property
+    def located_classed(self) -> DataFrame:
+        """Located user pings with their location class."""
+        loc = self.location_classes.select("user_id", "lat_k", "lon_k", "location_class")
+        return self.located.where(F.col("user_id").isNotNull()).join(loc, ["user_id", "lat_k", "lon_k"])
+
     @property
     def sessions(self) -> DataFrame:
         def build():
-            rows = self.classed.where(F.col("location_class").isNotNull())
+            rows = self.located_classed
             numbered = sessions.sessionize(rows.select("user_id", "_id", "updatedAt", "location_class"))
             return sessions.session_table(numbered)
         return self._get("sessions", build, keep=True)
