@@ -25,12 +25,12 @@ def read_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_pings(pings: DataFrame) -> DataFrame:
     """One row per delivered ping: whole-row repeats count once.
 
-    A whole-row DISTINCT runs as a hash aggregation on the row itself, while
-    keeping one row per `_id` would need a sort-based aggregation of every
-    other column. The shuffle hashes whole rows, so it stays even under heavy
-    user or device skew.
+    Rows sharing an `_id` are whole-row copies of one delivery, so keeping one
+    row per `_id` removes repeats. Unlike a whole-row DISTINCT this lets the
+    optimizer prune the scan to the columns a job reads. The shuffle is keyed
+    by the high-cardinality `_id`, so it stays even under user or device skew.
     """
-    return pings.distinct()
+    return pings.dropDuplicates(["_id"])
 
 
 def read_targets(spark: SparkSession, data_dir: str) -> DataFrame:
