@@ -38,30 +38,49 @@ def top_shared_devices(device_counts: DataFrame, n: int = 100) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "device", "n_users", "n_pings")
 
 
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """(node, label): the smallest node each node of `links` (a, b) can reach.
+
+    Star contraction: each round, every node hands its larger neighbours, then
+    its smaller ones, to the smallest node it knows. Paths shorten by a share
+    of their length each time, so a chain of n nodes takes about log n rounds.
+    Each half round is one grouped minimum and one join on the links.
+    """
+    def joined_to_least(edges: DataFrame, least: DataFrame) -> DataFrame:
+        return edges.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+
+    def sign(edges: DataFrame) -> tuple:
+        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    stars = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = sign(stars)
+    while True:
+        both = stars.where("a != b").unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("least"))
+        large = joined_to_least(both.where("b >= a"), least).unionByName(
+            least.select("a", F.col("least").alias("b"))).distinct()
+        large = materialize(large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+        least = large.groupBy("a").agg(F.min("b").alias("least"))
+        stars = materialize(joined_to_least(large, least).unionByName(
+            least.select("a", F.col("least").alias("b"))).select(
+                F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+        after = sign(stars)
+        if after == before:
+            return stars.groupBy("a").agg(F.min("b").alias("label")).withColumnRenamed("a", "node")
+        before = after
+
+
 def device_graph_components(edges: DataFrame) -> DataFrame:
-    """Connected components of the bipartite user-device graph.
-
-    Min-label propagation over the edge table: every user starts labelled with
-    its own id, every device takes the smallest label among its users, every
-    user the smallest label among its devices, until no label changes (at most
-    the graph's diameter in rounds). Each
-    round is two grouped aggregations over the edges; labels are checkpointed
-    to the shared folder so lineage stays short. Rounds grow with the graph's
-    diameter, not its size.
+    """Groups of users connected through shared devices, across any number of hops.
+
+    Users are linked to the smallest user of each of their devices, which
+    connects the same users as the device does with one link each.
     """
     e = materialize(edges.select("user_id", "device").distinct())
-    labels = materialize(e.select("user_id").distinct().withColumn("label", F.col("user_id")))
-    while True:
-        dev = (e.join(labels, "user_id").groupBy("device").agg(F.min("label").alias("dlabel")))
-        new = (e.join(dev, "device").groupBy("user_id").agg(F.min("dlabel").alias("label")))
-        new = materialize(new)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "user_id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    members = e.join(labels, "user_id")
-    sizes = members.groupBy("label").agg(
+    first = e.groupBy("device").agg(F.min("user_id").alias("first"))
+    labels = smallest_reachable(e.join(first, "device").select(F.col("user_id").alias("a"), F.col("first").alias("b")))
+    labels = materialize(labels.select(F.col("node").alias("user_id"), "label"))
+    sizes = e.join(labels, "user_id").groupBy("label").agg(
         F.count_distinct("user_id").alias("component_users"),
         F.count_distinct("device").alias("component_devices"))
     return (labels.join(sizes, "label")
