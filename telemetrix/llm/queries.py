@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetrix.llm import language, outliers, quality
+from telemetrix.llm import language, mixing, neardup, outliers, quality, repeats
 from telemetrix.llm.tables import learns_from
 from telemetrix.sources.tables import read_table
 
@@ -31,3 +31,19 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     parser = language.train_parser(docs.where(learn))
     return language.identify_language(docs, parser).select(
         "doc_id", (~learn).alias("held_out"), "lang_pred", "score")
+
+
+def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the long lines that an earlier one already holds."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a weighted mix of all sources takes."""
+    return mixing.mix_sources(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by word pairs."""
+    return neardup.near_duplicates(read_table(spark, data_dir, "documents"), shingle_size=2)
