@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetrix.llm import language, mixing, neardup, outliers, quality, repeats
+from telemetrix.llm import contamination, language, mixing, neardup, outliers, quality, repeats, tokenfiles
 from telemetrix.llm.tables import learns_from
+from telemetrix.session import new_output_path
 from telemetrix.sources.tables import read_table
 
 
@@ -47,3 +50,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, by word pairs."""
     return neardup.near_duplicates(read_table(spark, data_dir, "documents"), shingle_size=2)
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words that lie inside passages of the benchmark, and the items concerned."""
+    found = contamination.contamination(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizer: str = "word_bpe_49k.json", end_id: int = 2) -> DataFrame:
+    """Every document's place and checksum in freshly written token-id files.
+
+    `tokenizer` is a file in the folder that TOKENIZER_DIR names.
+    """
+    files = tokenfiles.write_token_files(
+        read_table(spark, data_dir, "documents"), new_output_path(spark, "token-files"),
+        os.path.join(os.environ["TOKENIZER_DIR"], tokenizer), end_id)
+    return tokenfiles.read_token_files(files, with_ids=False)
