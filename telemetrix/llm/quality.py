@@ -190,3 +190,14 @@ def score_quality(docs: DataFrame, trees: Trees) -> DataFrame:
 
     source = docs.select("doc_id", "text")
     return source.mapInArrow(run, f"doc_id {dict(source.dtypes)['doc_id']}, score double")
+
+
+def keep_good(docs: DataFrame, trees: Trees, least_score: float = 0.5) -> DataFrame:
+    """The rows of `docs`, all columns as they are, whose text scores at least `least_score`."""
+    shared = docs.sparkSession.sparkContext.broadcast(trees)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value.scores(text_features(batch.column("text"))) >= least_score))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetrix.llm import contamination, language, mixing, neardup, outliers, quality, repeats, tokenfiles
+from telemetrix.llm import contamination, language, mixing, neardup, outliers, quality, repeats, scoring, tokenfiles
 from telemetrix.llm.tables import learns_from
 from telemetrix.session import new_output_path
 from telemetrix.sources.tables import read_table
@@ -69,3 +69,15 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer: str = "word_bpe_4
         read_table(spark, data_dir, "documents"), new_output_path(spark, "token-files"),
         os.path.join(os.environ["TOKENIZER_DIR"], tokenizer), end_id)
     return tokenfiles.read_token_files(files, with_ids=False)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, tokenizer: str = "word_bpe_49k.json",
+                          end_id: int = 49407) -> DataFrame:
+    """Every document's probability under a model that learned from nine tenths of them.
+
+    `tokenizer` is a file in the folder that TOKENIZER_DIR names.
+    """
+    docs = read_table(spark, data_dir, "documents").withColumn("learn", learns_from(F.col("doc_id"), 10, 0))
+    scores = scoring.score_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], tokenizer), end_id)
+    return scores.select("doc_id", (~learns_from(F.col("doc_id"), 10, 0)).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
