@@ -13,6 +13,7 @@ The dictionary lies beside the files under its hash.
 from __future__ import annotations
 
 import hashlib
+import string
 import struct
 import uuid
 import zlib
@@ -34,7 +35,9 @@ class WordIds(dict):
     """Token ids of each word, as little-endian bytes, found once and kept for the next text.
 
     Exact for tokenizers that never join characters across a space, such as
-    those that drop white space and mark the end of a word instead.
+    those that drop white space and mark the end of a word instead. If the
+    tokenizer also folds case and splits words from punctuation, more texts
+    share their words.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -42,21 +45,33 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        # In ASCII text, capitals can be folded first if the tokenizer does so itself.
-        ids = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("The END", "the end")]
-        self.folds = ids[0] == ids[1]
+        full = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.folds = full("The END") == full("the end")
+        self.splits = full("the,") == full("the") + full(",") == [t.id for t in self.model.tokenize("the")] + full(",")
 
     def __missing__(self, word: str) -> bytes:
+        core = word.rstrip(string.punctuation) if self.splits else word
+        if core and core != word and core[-1].isalnum():
+            return self._keep(word, self[core] + self[word[len(core):]])
+        if self.splits and self.folds and word.isascii() and word.isalpha() and word.islower():
+            ids = [t.id for t in self.model.tokenize(word)]  # a plain word needs no normalising
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return self._keep(word, np.array(ids, self.dtype).tobytes())
+
+    def _keep(self, word: str, ids: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
         self[word] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
         text = text or ""
-        if self.folds and text.isascii() and "<" not in text:  # special tokens keep their case
+        if "<|" in text:  # may hold a special token, whose characters belong together
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        if self.folds and text.isascii():
             text = text.lower()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
