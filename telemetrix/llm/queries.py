@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetrix.llm import contamination, language, mixing, neardup, outliers, quality, repeats, scoring, tokenfiles
+from telemetrix.llm import contamination, language, mixing, neardup, outliers, quality, repeats, scoring, substrings, tokenfiles
 from telemetrix.llm.tables import learns_from
 from telemetrix.session import new_output_path
 from telemetrix.sources.tables import read_table
@@ -81,3 +81,11 @@ def language_model_scores(spark: SparkSession, data_dir: str, tokenizer: str = "
     scores = scoring.score_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], tokenizer), end_id)
     return scores.select("doc_id", (~learns_from(F.col("doc_id"), 10, 0)).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest of every document after all 400-byte strings found twice are cut out."""
+    left = substrings.remove_repeated_strings(read_table(spark, data_dir, "documents"))
+    return left.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

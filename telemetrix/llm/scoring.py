@@ -14,6 +14,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,17 @@ BLOCK = ("block bigint, doc_ids array<bigint>, learn array<boolean>, n_words arr
          "uses array<int>, word_places binary, sizes array<int>, tokens binary")
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Small integers compressed by byte place, as their high bytes are mostly 0."""
+    return zstandard.ZstdCompressor(level=1).compress(
+        np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes())
+
+
+def _unpacked(data: pa.Buffer, dtype: np.dtype) -> np.ndarray:
+    places = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(dtype.itemsize, -1)
+    return np.ascontiguousarray(places.T).view(dtype).ravel()
+
+
 def _encode_block(batch: pa.RecordBatch, block: int, tokenizer_path: str, end_id: int) -> pa.RecordBatch:
     """One row for all texts of a batch.
 
@@ -50,24 +63,34 @@ def _encode_block(batch: pa.RecordBatch, block: int, tokenizer_path: str, end_id
         "block": pa.array([block]), "doc_ids": [batch.column("doc_id").cast(pa.int64())], "learn": [learn],
         "n_words": [np.bincount(owner, minlength=batch.num_rows).astype(np.int32)],
         "hashes": [distinct[order].view(np.int64)], "uses": [uses.astype(np.int32)],
-        "word_places": pa.array([rank[place].astype("<u4").tobytes()]),
-        "sizes": [np.array([len(x) // known.dtype.itemsize for x in ids], np.int32)], "tokens": pa.array([b"".join(ids)])}
+        "word_places": pa.array([_packed(rank[place])]),
+        "sizes": [np.array([len(x) // known.dtype.itemsize for x in ids], np.int32)], "tokens": pa.array([_packed(np.frombuffer(b"".join(ids), known.dtype))])}
     lists = {k: pa.ListArray.from_arrays([0, len(v[0])], pa.array(v[0])) if isinstance(v, list) else v for k, v in row.items()}
     return pa.RecordBatch.from_pydict(lists)
 
 
-def encode_blocks(docs: DataFrame, tokenizer_path: str, end_id: int, block_bytes: int = 12 << 20) -> DataFrame:
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Blocks one by one: lists as Arrow arrays, bytes as buffers, none of them copied."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            cells = {name: batch.column(name)[i] for name in batch.schema.names}
+            yield {k: c.values if isinstance(c, pa.ListScalar) else c.as_buffer() if isinstance(c, pa.BinaryScalar) else c
+                   for k, c in cells.items()}
+
+
+def encode_blocks(docs: DataFrame, tokenizer_path: str, end_id: int, block_bytes: int = 6 << 20) -> DataFrame:
     """`docs` (`doc_id`, `learn`, `text`) as rows of about `block_bytes` of text; see `_encode_block`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            sizes = np.array([len(t.as_py() or "") for t in batch.column("text")])
-            groups = np.cumsum(sizes) // block_bytes
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
+            groups = np.cumsum(sizes, dtype=np.int64) // block_bytes
             cuts = np.concatenate(([0], np.flatnonzero(np.diff(groups)) + 1, [batch.num_rows]))
             for start, end in zip(cuts[:-1], cuts[1:]):
                 if end > start:
                     yield _encode_block(batch.slice(start, end - start), block, tokenizer_path, end_id)
                     block += 1
+        word_ids(tokenizer_path).clear()  # later steps need the memory, and no words
 
     return docs.select("doc_id", "learn", "text").mapInArrow(run, BLOCK)
 
@@ -90,31 +113,33 @@ def baseline(blocks: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         usual = np.log10(n + 0.1 * (v + 1))
-        for row in (r for b in batches for r in b.to_pylist()):
-            c = np.zeros(len(row["counts"] or []))
-            for x in row["counts"] or []:
-                c[x["place"]] = x["c"]
-            places = np.frombuffer(row["word_places"], "<u4")
-            size = np.array(row["n_words"])
+        for row in _rows(batches):
+            counts = row["counts"]
+            c = np.zeros(len(counts))
+            if len(counts):
+                c[counts.field("place").to_numpy()] = counts.field("c").to_numpy()
+            places = _unpacked(row["word_places"], np.dtype(np.uint32))
+            size = row["n_words"].to_numpy()
             owner = np.repeat(np.arange(len(size)), size)
             score = np.bincount(owner, np.log10(c + 0.1)[places], len(size)) + np.log10(ends + 0.1) - (size + 1) * usual
             known = np.bincount(owner, (c > 0)[places], len(size)).astype(np.int64) + (ends > 0)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row["doc_ids"], pa.int64()), pa.array(size + 1, pa.int64()), pa.array(known, pa.int64()),
+                [row["doc_ids"], pa.array(size + 1, pa.int64()), pa.array(known, pa.int64()),
                  pa.array(np.full(len(size), n, np.int64)), pa.array(score)],
                 names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"])
 
     counts = counted.groupBy("block").agg(F.collect_list(F.struct("place", "c")).alias("counts"))
-    return blocks.select("block", "doc_ids", "n_words", "word_places").join(counts, "block", "left").mapInArrow(
+    return blocks.select("block", "doc_ids", "n_words", "word_places").join(counts, "block", "left").withColumn(
+            "counts", F.coalesce("counts", F.array().cast("array<struct<place: int, c: bigint>>"))).mapInArrow(
         run, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double")
 
 
 def _texts_of(row: dict, dtype: np.dtype, end_id: int, learning: bool) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of a block's texts, each after a begin marker, and where each starts."""
-    sizes = np.array(row["sizes"], np.int64)
-    tokens = np.frombuffer(row["tokens"], dtype).astype(np.int64)
+    sizes = row["sizes"].to_numpy().astype(np.int64)
+    tokens = _unpacked(row["tokens"], dtype).astype(np.int64)
     if learning:
-        learn = np.array(row["learn"], dtype=bool)
+        learn = row["learn"].to_numpy(zero_copy_only=False).astype(bool)
         tokens, sizes = tokens[np.repeat(learn, sizes)], sizes[learn]
     starts = np.cumsum(sizes) - sizes
     return np.insert(tokens, starts, end_id), starts + np.arange(len(starts))
@@ -124,7 +149,7 @@ def _summed(blocks: DataFrame, count: Callable[[np.ndarray, np.ndarray], np.ndar
             end_id: int) -> np.ndarray:
     """Sum of `count(tokens, starts)`, an array of `size`, over all blocks' training texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for b in batches for r in b.to_pylist()):
+        for row in _rows(batches):
             counts = count(*_texts_of(row, dtype, end_id, learning=True))
             some = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some].astype(float))], names=["place", "n"])
@@ -158,11 +183,11 @@ def train_model(blocks: DataFrame, tokenizer_path: str, end_id: int, rounds: int
         shared = blocks.sparkSession.sparkContext.broadcast(model)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (r for b in batches for r in b.to_pylist()):
+            for row in _rows(batches):
                 tokens, _ = _texts_of(row, dtype, end_id, learning=True)
                 n = len(tokens) // tokens_per_window
                 if n and len(tokens) > attention.CONTEXT:
-                    at = np.random.default_rng([turn, row["block"]]).integers(0, len(tokens) - attention.CONTEXT, n)
+                    at = np.random.default_rng([turn, row["block"].as_py()]).integers(0, len(tokens) - attention.CONTEXT, n)
                     better = attention.train(shared.value, tokens[at[:, None] + np.arange(attention.CONTEXT + 1)]).flat()
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.arange(len(better))), pa.array(better.astype(float) * n), pa.array(np.full(len(better), float(n)))],
@@ -194,10 +219,10 @@ def score_texts(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(train_model(blocks, tokenizer_path, end_id))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for b in batches for r in b.to_pylist()):
+        for row in _rows(batches):
             tokens, starts = _texts_of(row, dtype, end_id, learning=False)
             each = attention.log_probabilities(shared.value, tokens, starts)
-            yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(np.add.reduceat(each, starts, dtype=float))],
+            yield pa.RecordBatch.from_arrays([row["doc_ids"], pa.array(np.add.reduceat(each, starts, dtype=float))],
                                              names=["doc_id", "score"])
 
     scores = blocks.select("doc_ids", "sizes", "tokens").mapInArrow(run, "doc_id bigint, score double")
