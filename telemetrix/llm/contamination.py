@@ -3,7 +3,8 @@
 A benchmark item is a set of windows of consecutive words. A text can hold a
 window whole only if it holds the window's rarest word, so that word alone (the
 necessary prefix for full containment) is joined with the words of documents.
-Places that leave room for the window are then compared with it word for word.
+Places where the next word fits too, and that leave room for the window, are
+then compared with it word for word.
 
 Everything is DataFrame operations. A table is broadcast only after its rows
 are counted; beyond `broadcast_rows` the same join shuffles.
@@ -60,21 +61,26 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10,
     counts = stored(texts.select(F.explode("w").alias("word")).join(sized(vocabulary), "word").groupBy("word").count(),
                     "word-counts")
 
-    # The rarest word of each window; a word that no document has rules the window out.
-    places = windows.select("window", "size", F.posexplode("words").alias("offset", "word"))
+    # The rarest word of each window, and the one after it (so the last word counts
+    # only if it is alone). A word that no document has rules the window out.
+    places = windows.select("window", "size", "words", F.posexplode("words").alias("offset", "word")).where(
+        "offset < size - 1 or size = 1").withColumn("after", F.get("words", F.col("offset") + 1)).drop("words")
     rarest = Window.partitionBy("window").orderBy(F.coalesce("count", F.lit(0)), "word", "offset")
     keys = stored(places.join(counts, "word", "left").withColumn("place", F.row_number().over(rarest))
-                  .where("place = 1 and count > 0").select("word", "window", "offset", "size"), "window-keys")
+                  .where("place = 1 and count > 0").select("word", "after", "window", "offset", "size"), "window-keys")
 
-    found = (texts.select("doc_id", F.size("w").alias("n_words"), F.posexplode("w").alias("position", "word"))
-             .join(sized(keys), "word").withColumn("start", F.col("position") - F.col("offset"))
+    pairs = F.arrays_zip(F.col("w").alias("word"), F.slice("w", 2, F.greatest(F.size("w"), F.lit(1))).alias("next"))
+    found = (texts.select("doc_id", F.size("w").alias("n_words"), F.posexplode(pairs).alias("position", "pair"))
+             .select("doc_id", "n_words", "position", "pair.word", "pair.next")
+             .join(sized(keys), "word").where("after is null or after = next")
+             .withColumn("start", F.col("position") - F.col("offset"))
              .where("start >= 0 and start + size <= n_words").select("doc_id", "window", "start"))
     candidates = stored(found.distinct(), "window-candidates").join(windows, "window")
     by_text = stored(candidates.groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "size", "words", "items")).alias("candidates")), "text-candidates")
 
     whole = F.filter("candidates", lambda c: F.slice("w", c["start"] + 1, c["size"]) == c["words"])
-    hits = texts.join(sized(by_text), "doc_id", "left").select(
+    hits = texts.join(by_text, "doc_id", "left").select(
         "doc_id", F.coalesce(F.greatest(F.size("w"), F.lit(0)), F.lit(0)).cast("long").alias("n_words"),
         F.when(F.col("candidates").isNotNull(), whole).alias("hits"))
     covered = F.array_distinct(F.flatten(F.transform(

@@ -27,9 +27,11 @@ def learns_from(doc_id: Column, folds: int, held_out_fold: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds != held_out_fold
 
 
-def small_enough_to_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """Whether a stored table holds at most `max_rows` rows (stops counting beyond)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def small_enough_to_broadcast(df: DataFrame, most: int, lists: str | None = None) -> bool:
+    """Whether a stored table has at most `most` rows, or entries in its column `lists`."""
+    if lists is None:
+        return df.limit(most + 1).count() <= most
+    return (df.agg(F.sum(F.size(lists))).first()[0] or 0) <= most
 
 
 def total(columns: list[Column]) -> Column:
