@@ -85,7 +85,7 @@ def point_classes(lat_k: np.ndarray, lon_k: np.ndarray, weights: np.ndarray) ->
         return np.zeros(1, dtype=int)
     if n == 2:
         return np.array([0, 1]) if weights[0] >= weights[1] else np.array([1, 0])
-    pts = np.column_stack([lat_k / 1000.0, lon_k / 1000.0])
+    pts = np.column_stack([lat_k, lon_k]).astype(float)  # whole grid steps: equal distances compare equal
     return _number_clusters(kmeans3(pts), weights)
 
 
@@ -152,7 +152,7 @@ def kmeans3_distributed(points: DataFrame, max_rounds: int = 300) -> DataFrame:
 
     pts = materialize(points.select(
         "user_id", "lat_k", "lon_k", "n_pings",
-        (F.col("lat_k") / F.lit(1000.0)).alias("lat"), (F.col("lon_k") / F.lit(1000.0)).alias("lon")))
+        F.col("lat_k").cast("double").alias("lat"), F.col("lon_k").cast("double").alias("lon")))
     lowest = pts.groupBy("user_id").agg(
         F.min_by(F.struct("lat", "lon"), F.struct("lat_k", "lon_k")).alias("c0"))
     cent = lowest.select("user_id", F.col("c0.lat").alias("c0_lat"), F.col("c0.lon").alias("c0_lon"))

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetrix.functions.time import day_period
-from telemetrix.schema import DAY_PERIODS, PING_SCHEMA
+from telemetrix.schema import DAY_PERIODS
 from telemetrix.session import new_output_path
+from telemetrix.streaming.source import ping_files
 
 COUNT_COLUMNS = [f"Associated_User_{p}_Count" for p in DAY_PERIODS]
 
@@ -46,9 +47,7 @@ def current_counts(spark: SparkSession, out_path: str) -> DataFrame:
 
 def start(spark: SparkSession, source_path: str, out_path: str, checkpoint: str,
           max_files_per_trigger: int = 1):
-    folder, name = source_path.rstrip("/").rsplit("/", 1)
-    stream = (spark.readStream.schema(PING_SCHEMA).option("pathGlobFilter", name)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
+    stream = ping_files(spark, source_path, max_files_per_trigger)
     return (counts_stream(stream).writeStream.outputMode("update")
             .foreachBatch(_upsert_batch(out_path))
             .option("checkpointLocation", checkpoint)

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetrix.operators import sessions as sess
-from telemetrix.schema import PING_SCHEMA
 from telemetrix.session import new_output_path
+from telemetrix.streaming.source import ping_files
 
 
 def _process(spark: SparkSession, root: str):
@@ -42,9 +42,7 @@ def current_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start(spark: SparkSession, source_path: str, root: str, checkpoint: str, max_files_per_trigger: int = 1):
-    folder, name = source_path.rstrip("/").rsplit("/", 1)
-    stream = (spark.readStream.schema(PING_SCHEMA).option("pathGlobFilter", name)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
+    stream = ping_files(spark, source_path, max_files_per_trigger)
     return (stream.writeStream.foreachBatch(_process(spark, root))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
