@@ -81,3 +81,17 @@ def locale_language(locale: Column) -> Column:
     """First two characters of a locale; 'na', 'un' and missing give 'en'."""
     lang = F.substring(locale, 1, 2)
     return F.when(locale.isNull() | lang.isin("na", "un"), F.lit("en")).otherwise(lang)
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object; false for null.
+
+    JSON readers stop at the end of the first value, so the text is also read
+    as the only entry of a list and of an object: whatever follows the first
+    value breaks at least one of the two.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strict)
+    held = F.from_json(F.concat(F.lit('{"a":'), text, F.lit("}")), "map<string,map<string,string>>", strict)
+    one = (F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull()
+    return F.coalesce(one & (F.size(held) == 1) & F.try_element_at(held, F.lit("a")).isNotNull(), F.lit(False))

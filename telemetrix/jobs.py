@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetrix.functions import geo
-from telemetrix.operators import address, approx, clustering, enrich, graph, locations, peers, profiles, quality
+from telemetrix.operators import (address, approx, clustering, enrich, graph, handovers, locations, peers, profiles,
+                                  quality)
 from telemetrix.operators import sessions as sess
+from telemetrix.plans import applications
 from telemetrix.plans import features as feat
 from telemetrix.plans import model, targets as tgt
 from telemetrix.schema import DAY_PERIODS
@@ -119,6 +121,11 @@ def cohort_for_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return tgt.cohort_for_targets(_selected(spark, data_dir), _pings(spark, data_dir))
 
 
+def device_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stints of each device's users in order, to tell handsets sold on from shared ones."""
+    return handovers.device_user_history(tables.read_pings(spark, data_dir))
+
+
 # ------------------------------------------------------------ user profiles
 
 def _user_agg(pings: DataFrame, aggs) -> DataFrame:
@@ -440,8 +447,22 @@ def select_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_pending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Selected targets that have no feature-history row yet."""
-    return tgt.resume_pending(_selected(spark, data_dir), tables.read_feature_history(spark, data_dir))
+    """Selected targets that have no feature-history row yet.
+
+    Their rows are computed, and the history with them is written as a new table.
+    """
+    history = tables.read_feature_history(spark, data_dir)
+    pending = materialize(tgt.resume_pending(_selected(spark, data_dir), history), "pending-targets")
+    materialize(history.unionByName(tgt.history_rows(_pings(spark, data_dir), pending)), "feature-history")
+    return pending
+
+
+def targets_csv_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target list written as CSV files and read back from them, value for value."""
+    targets = tables.read_targets(spark, data_dir)
+    path = new_output_path(spark, "targets-csv")
+    tables.write_csv_table(targets, path)
+    return tables.read_csv_table(spark, path, targets.schema)
 
 
 def refresh_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -460,13 +481,20 @@ def targets_without_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ raw documents
 
 def ingest_ping_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical typed pings from raw JSON documents."""
-    return ping_docs.ingest_ping_docs(tables.read_ping_docs(spark, data_dir))
+    """Canonical typed pings from raw JSON documents, written as a table beside one of the rejects."""
+    ping_rejects(spark, data_dir)
+    return materialize(ping_docs.ingest_ping_docs(tables.read_ping_docs(spark, data_dir)), "pings")
 
 
 def ping_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw documents that cannot become pings, with the reason."""
-    return ping_docs.ping_rejects(tables.read_ping_docs(spark, data_dir))
+    """Raw documents that cannot become pings, with the reason, written as a table."""
+    return materialize(ping_docs.ping_rejects(tables.read_ping_docs(spark, data_dir)), "ping-rejects")
+
+
+def upsert_ping_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed ping store with the latest version of every raw document merged in."""
+    latest = materialize(ping_docs.latest_documents(tables.read_ping_docs(spark, data_dir)), "latest-documents")
+    return materialize(ping_docs.upsert_pings(_pings(spark, data_dir), latest), "ping-store")
 
 
 def doc_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -479,7 +507,12 @@ def doc_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table: user_id plus 153 features for every selected target."""
     fr = _frames(spark, data_dir, persist=True)
-    return feat.user_features(fr, _selected(spark, data_dir))
+    return materialize(feat.user_features(fr, _selected(spark, data_dir)), "feature-table")
+
+
+def application_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loan application, the applicant's behaviour as it was known when they applied."""
+    return applications.application_features_as_of(tables.read_targets(spark, data_dir), _pings(spark, data_dir))
 
 
 def conform_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -500,10 +533,10 @@ def user_features_from_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features recomputed for targets with pings newer than their last run."""
-    return feat.incremental_update(
-        spark, _frames(spark, data_dir, persist=True), _selected(spark, data_dir),
-        tables.read_feature_history(spark, data_dir), new_output_path(spark, "feature-table"))
+    """Features recomputed for targets with pings newer than their last run, merged into the earlier rows."""
+    return materialize(feat.incremental_update(
+        _pings(spark, data_dir), tables.read_address_cache(spark, data_dir), tables.read_places(spark, data_dir),
+        _selected(spark, data_dir), tables.read_feature_history(spark, data_dir)), "feature-table")
 
 
 # ------------------------------------------------------------ streaming
@@ -538,16 +571,21 @@ def approx_battery_median_by_period(spark: SparkSession, data_dir: str) -> DataF
 # ------------------------------------------------------------ model
 
 def profitability_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logistic model of the profitability label from behavioural features."""
-    fr = _frames(spark, data_dir, persist=True)
-    feats = materialize(feat.user_features(fr, _selected(spark, data_dir)))
-    fitted = model.train(feats, tables.read_targets(spark, data_dir))
-    return model.coefficients(spark, fitted)
+    """Logistic model of the profitability label from behavioural features, with its held-out quality."""
+    labels = model.latest_labels(tables.read_targets(spark, data_dir))
+    features = user_features(spark, data_dir)
+    return model.coefficients(spark, model.train(features, labels)).unionByName(model.held_out_quality(features, labels))
 
 
 def profitability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability of a profitable outcome for every scored target."""
-    fr = _frames(spark, data_dir, persist=True)
-    feats = materialize(feat.user_features(fr, _selected(spark, data_dir)))
-    fitted = model.train(feats, tables.read_targets(spark, data_dir))
-    return model.score(fitted, feats)
+    """Probability of a profitable outcome for every selected target."""
+    labels = model.latest_labels(tables.read_targets(spark, data_dir))
+    features = user_features(spark, data_dir)
+    everyone = _selected(spark, data_dir).join(features, "user_id", "left")
+    return model.cross_scores(everyone, features, labels)
+
+
+def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each feature alone separates profitable from unprofitable targets."""
+    labels = model.latest_labels(tables.read_targets(spark, data_dir))
+    return model.screen_features(user_features(spark, data_dir), labels)

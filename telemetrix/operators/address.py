@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetrix.functions import geo
+from telemetrix.functions.text import is_json_object
 from telemetrix.schema import ADDRESS_KEYS
 
 # Two decimal numbers separated by a comma and optional spaces.
@@ -22,7 +23,7 @@ def parse_cache(cache: DataFrame) -> DataFrame:
     """Adds `address_json` (text), `address_keys` (top-level keys, NULL unless
     the text is a JSON object), `valid`, and the grid keys `lat4`, `lon4`."""
     text = F.col("address").cast("string")
-    keys = F.json_object_keys(text)
+    keys = F.when(is_json_object(text), F.array_distinct(F.json_object_keys(text)))
     matched = F.regexp_like(F.col("lat_long"), F.lit(LAT_LONG_PATTERN))
     lat = F.regexp_extract("lat_long", LAT_LONG_PATTERN, 1).try_cast("double")
     lon = F.regexp_extract("lat_long", LAT_LONG_PATTERN, 2).try_cast("double")

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetrix.operators import address, clustering, enrich, graph, locations, peers, profiles, rollups, sessions
+from telemetrix.plans.targets import feature_history_latest, utc_now
 from telemetrix.schema import (BRAND_BUCKETS, CARRIER_BUCKETS, DAY_PERIODS, FEATURE_COLUMNS, NULLABLE_FEATURES,
-                               PAGES, STRING_FEATURES)
+                               PAGES, feature_type)
 from telemetrix.session import materialize
 
 DEFAULT_RADIUS = 0.02
@@ -168,9 +169,10 @@ def conform_features(users: DataFrame, *frames: DataFrame) -> DataFrame:
     """Shape partial user-grain frames into the fixed feature schema.
 
     Every user of `users` gets one row; each of the 153 features is taken from
-    the first frame that has it, absent features and empty cells are 0 (NULL
-    for features that are unobserved rather than empty), extra columns are
-    dropped, and columns follow the published order after `user_id`.
+    the first frame that has it. Features that no frame has are 0, as are empty
+    cells, except those that are NULL when nothing was observed. Extra columns
+    are dropped; columns have fixed types and follow the published order after
+    `user_id`.
     """
     out = users.select("user_id").distinct()
     seen: set[str] = set()
@@ -182,13 +184,10 @@ def conform_features(users: DataFrame, *frames: DataFrame) -> DataFrame:
         out = out.join(frame.select("user_id", *keep), "user_id", "left")
     cols = [F.col("user_id").cast("long")]
     for name in FEATURE_COLUMNS:
-        if name in STRING_FEATURES:
-            cols.append((F.col(name) if name in seen else F.lit(None)).cast("string").alias(name))
-        elif name in seen:
-            c = F.col(name)
-            cols.append((c if name in NULLABLE_FEATURES else F.coalesce(c, F.lit(0))).alias(name))
-        else:
-            cols.append((F.lit(None).cast("double") if name in NULLABLE_FEATURES else F.lit(0)).alias(name))
+        value = F.col(name) if name in seen else F.lit(0)
+        if name not in NULLABLE_FEATURES:
+            value = F.coalesce(value, F.lit(0))
+        cols.append(value.cast(feature_type(name)).alias(name))
     return out.select(*cols)
 
 
@@ -203,36 +202,42 @@ def user_features(frames: FeatureFrames, selected: DataFrame) -> DataFrame:
                             dwell, frames.address_flags)
 
 
-def incremental_update(spark, frames: FeatureFrames, selected: DataFrame, history: DataFrame,
-                       out_path: str, version: str = "v3") -> DataFrame:
-    """Recompute targets with new or late pings since their last run and upsert.
+def pings_behind(pings: DataFrame, users: DataFrame) -> DataFrame:
+    """The pings that features of `users` depend on.
 
-    A target is due when it has no history row, or when a ping of its own or
-    of one of its devices arrived (createdAt) after its latest computed_at.
-    Due users get a fresh feature row stamped with the run time; the merged
-    table (latest row per user) is written to `out_path`. The due set is a
-    pure function of the inputs, so a rerun after a stop recomputes the same
-    users and overwrites the same output.
+    These are all pings of their devices, and all pings of everyone who used
+    one of them, whose readings fill gaps.
     """
-    from telemetrix.plans.targets import feature_history_latest, merge_feature_rows
-
-    latest = feature_history_latest(history)
-    own_arrival = (frames.pings.where(F.col("user_id").isNotNull()).groupBy("user_id")
-                   .agg(F.max("createdAt").alias("last_arrival")))
-    dev_arrival = (frames.pings.where(F.col("device").isNotNull()).groupBy("device")
-                   .agg(F.max("createdAt").alias("dev_arrival")))
-    via_devices = (frames.edges.select("user_id", "device").join(dev_arrival, "device")
-                   .groupBy("user_id").agg(F.max("dev_arrival").alias("dev_arrival")))
-    arrivals = own_arrival.join(via_devices, "user_id", "full").select(
-        "user_id", F.greatest("last_arrival", "dev_arrival").alias("arrival"))
-    due = (selected.join(latest.select("user_id", "computed_at"), "user_id", "left")
-           .join(arrivals, "user_id", "left")
-           .where(F.col("computed_at").isNull() | (F.col("arrival") > F.col("computed_at")))
-           .select("user_id"))
-    fresh = user_features(frames, due).withColumns({
-        "computed_at": F.localtimestamp(),
-        "feature_version": F.lit(version),
-    })
-    merged = merge_feature_rows(latest, fresh)
-    merged.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    used = pings.where("user_id is not null and device is not null").select("user_id", "device").distinct()
+    devices = used.join(users, "user_id", "left_semi").select("device").distinct()
+    people = used.join(devices, "device", "left_semi").select("user_id").unionByName(users.select("user_id")).distinct()
+    return (pings.join(people.withColumn("by_user", F.lit(True)), "user_id", "left")
+            .join(devices.withColumn("by_device", F.lit(True)), "device", "left")
+            .where("by_user or by_device").select(pings.columns))
+
+
+def due_users(pings: DataFrame, selected: DataFrame, latest: DataFrame) -> DataFrame:
+    """Selected users without a row in `latest`, or with a ping on them or their devices that arrived after it."""
+    by_pair = materialize(pings.groupBy("user_id", "device").agg(F.max("createdAt").alias("arrival")))
+    by_device = by_pair.where("device is not null").groupBy("device").agg(F.max("arrival").alias("arrival"))
+    shared = by_pair.where("user_id is not null").select("user_id", "device").join(by_device, "device")
+    arrivals = by_pair.where("user_id is not null").select("user_id", "arrival").unionByName(
+        shared.select("user_id", "arrival")).groupBy("user_id").agg(F.max("arrival").alias("arrival"))
+    return (selected.join(latest.select("user_id", "computed_at"), "user_id", "left").join(arrivals, "user_id", "left")
+            .where("computed_at is null or arrival > computed_at").select("user_id"))
+
+
+def incremental_update(pings: DataFrame, cache: DataFrame, places: DataFrame, selected: DataFrame,
+                       history: DataFrame, version: str = "v3") -> DataFrame:
+    """The feature table after recomputing only users with new or late pings.
+
+    Due users get a new row with the time of the run; everyone else keeps the
+    latest row of `history`, with the features that it records. What is due
+    follows from the inputs alone, so a rerun after a stop does the same work.
+    """
+    latest = feature_history_latest(history).withColumnRenamed("total_entries", "Total_Entries")
+    due = materialize(due_users(pings, selected, latest), "due-users")
+    frames = FeatureFrames(pings=pings_behind(pings, due), cache=cache, places=places)
+    fresh = materialize(user_features(frames, due).withColumns(
+        {"computed_at": utc_now(), "feature_version": F.lit(version)}), "new-features")
+    return fresh.unionByName(latest.join(fresh.select("user_id"), "user_id", "left_anti"), allowMissingColumns=True)

@@ -6,19 +6,29 @@ numeric columns of the feature table, standardised; missing values are 0.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetrix.operators.running import running_total
 from telemetrix.schema import FEATURE_COLUMNS, STRING_FEATURES
 from telemetrix.session import materialize
 
 NUMERIC_FEATURES = [c for c in FEATURE_COLUMNS if c not in STRING_FEATURES]
 
 
+def latest_labels(targets: DataFrame) -> DataFrame:
+    """Each user's outcome (`profitable`) at the latest application that has one; the greater wins a tie."""
+    return targets.where("profitable is not null").groupBy("user_id").agg(
+        F.max_by("profitable", F.struct("applied_at", "profitable")).alias("profitable"))
+
+
 def labelled(features: DataFrame, targets: DataFrame) -> DataFrame:
     """Feature rows with one label per user; a user whose repeated target rows
     disagree on the outcome takes the larger label."""
@@ -60,3 +70,51 @@ def coefficients(spark: SparkSession, fitted: PipelineModel) -> DataFrame:
     rows = [("intercept", float(lr.intercept))]
     rows += [(name, float(w)) for name, w in zip(NUMERIC_FEATURES, lr.coefficients.toArray())]
     return spark.createDataFrame(rows, "term string, weight double")
+
+
+def _fold(folds: int) -> Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(folds))
+
+
+def cross_scores(users: DataFrame, features: DataFrame, targets: DataFrame, folds: int = 3) -> DataFrame:
+    """`score` of all `users`, each by a model that did not learn from that user."""
+    parts = [score(train(features.where(_fold(folds) != k), targets), users.where(_fold(folds) == k))
+             for k in range(folds)]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def held_out_quality(features: DataFrame, targets: DataFrame, folds: int = 3) -> DataFrame:
+    """One row (`held_out_auc`, value): how well scores rank labelled users the model did not learn from."""
+    scored = labelled(cross_scores(features, features, targets, folds), targets)
+    auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(scored)
+    return features.sparkSession.createDataFrame([("held_out_auc", float(auc))], "term string, weight double")
+
+
+def screen_features(features: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per numeric feature, how it differs between labelled users with label 1 and 0.
+
+    `auc` is the share of pairs, one user of each label, in which the profitable
+    one has the greater value; equal values (to 6 decimals) count half. It is
+    computed from running totals over distinct values, never from pairs.
+    """
+    spark = features.sparkSession
+    cells = labelled(features, targets).select("label", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in NUMERIC_FEATURES])).alias("cell")
+    ).select("label", "cell.*")
+    good, bad = F.col("label") == 1, F.col("label") == 0
+    means = cells.groupBy("feature").agg(
+        F.count("value").alias("n_targets"), F.count_if(F.col("value").isNull()).alias("n_missing"),
+        F.avg(F.when(good, F.col("value"))).alias("mean_profitable"),
+        F.avg(F.when(bad, F.col("value"))).alias("mean_unprofitable"))
+
+    values = cells.where("value is not null").groupBy("feature", F.round("value", 6).alias("value")).agg(
+        F.count_if(good).alias("good"), F.count_if(bad).alias("bad"))
+    # Each range of values is one piece of its feature's running total.
+    ranges = materialize(values.repartitionByRange("feature", "value").withColumn("piece", F.spark_partition_id()))
+    ranked = running_total(ranges, ["feature"], "piece", ["value"], "bad", "bad_so_far")
+    auc = ranked.groupBy("feature").agg(F.try_divide(
+        F.sum(F.col("good") * (F.col("bad_so_far") - F.col("bad") / 2)),
+        F.sum("good").cast("double") * F.sum("bad")).alias("auc"))
+    names = spark.createDataFrame([(c,) for c in NUMERIC_FEATURES], "feature string")
+    return names.join(means, "feature", "left").join(auc, "feature", "left").fillna(0, ["n_targets", "n_missing"]).select(
+        "feature", "n_targets", "n_missing", "mean_profitable", "mean_unprofitable", "auc")

@@ -8,6 +8,8 @@ features in their published order.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import types as T
 
 # The canonical typed ping record; `createdAt` is the server arrival time and
@@ -149,3 +151,14 @@ FEATURE_COLUMNS: list[str] = (
 # feature defaults to 0.
 NULLABLE_FEATURES = {"memory_pct", "disk_pct", "Phone_Build_Median", "latest_os_version", "battery_state"}
 STRING_FEATURES = {"battery_state"}
+
+
+def feature_type(name: str) -> str:
+    """SQL type of a feature: flags are int, measurements double, counts bigint."""
+    if name in STRING_FEATURES:
+        return "string"
+    if re.match("user_associated_brand_|user_carriers_|address_", name):
+        return "int"
+    if re.search("_Battery$|_Movement$|_pct$|_ratio$|^battery_|^speed|^altitude|^time_spent_|^Phone_Build|^latest_os", name):
+        return "double"
+    return "bigint"

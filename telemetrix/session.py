@@ -6,7 +6,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -37,18 +36,15 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{base}/telemetrix-out/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing a reliable checkpoint to the shared folder.
+def materialize(df: DataFrame, name: str = "step") -> DataFrame:
+    """`df` written as Parquet to the shared folder and read back.
 
-    Used where a derived table is read by several later stages, so that an
-    executor loss recomputes from the checkpoint instead of from raw input.
+    Used where several later stages read a derived table: each reads only the
+    columns it needs, and a lost executor costs a reread, not the work before.
     """
-    shared_dir(df.sparkSession)
-    # Cache first: writing a reliable checkpoint otherwise recomputes the input.
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    path = new_output_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def table_path(data_dir: str, name: str) -> str:

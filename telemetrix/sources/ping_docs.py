@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from telemetrix.functions.text import blank_to_null
+from telemetrix.functions.text import blank_to_null, is_json_object
 from telemetrix.schema import DOC_FIELDS, PING_COLUMNS, spellings
 
-# Accepted clock-time layouts (after unwrapping {"$date": ...}).
+# Accepted numbers, and clock-time layouts (after unwrapping {"$date": ...}).
+NUMBER_PATTERN = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?$"
 
 
@@ -49,13 +50,13 @@ def parse_doc_time(raw: Column) -> Column:
 
 
 def _number(v: Column) -> Column:
-    d = v.try_cast("double")
-    return F.when(F.isnan(d) | (F.abs(d) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(d)
+    d = F.when(F.regexp_like(v, F.lit(NUMBER_PATTERN)), v.try_cast("double"))
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
 def _long(v: Column) -> Column:
     d = _number(v)
-    return F.coalesce(v.try_cast("long"), F.when(d == F.floor(d), d.try_cast("long")))
+    return F.when(d == F.floor(d), F.coalesce(v.try_cast("long"), d.try_cast("long")))
 
 
 def _typed(v: Column, dtype: T.DataType) -> Column:
@@ -79,14 +80,13 @@ def probe(docs: DataFrame) -> DataFrame:
     raw = F.json_tuple(F.col("body"), *keys)
     probed = docs.select("doc_id", "body", raw)
     renamed = probed.toDF("doc_id", "body", *[_probe_col(k) for k in keys])
-    return renamed.withColumn("is_object", F.json_object_keys(F.col("body")).isNotNull())
+    return renamed.withColumn("is_object", is_json_object(F.col("body")))
 
 
 def _field(name: str, dtype: T.DataType) -> Column:
     if name == "updatedAt":
         return F.coalesce(*[parse_doc_time(blank_to_null(F.col(_probe_col(k)))) for k in spellings(name)])
-    values = [_typed(blank_to_null(F.col(_probe_col(k))), dtype) for k in spellings(name)]
-    return F.coalesce(*values) if len(values) > 1 else values[0]
+    return _typed(F.coalesce(*[blank_to_null(F.col(_probe_col(k))) for k in spellings(name)]), dtype)
 
 
 def with_canonical(probed: DataFrame) -> DataFrame:
@@ -105,6 +105,30 @@ def ingest_ping_docs(docs: DataFrame) -> DataFrame:
     return kept.select(*[n for n, _ in DOC_FIELDS]).dropDuplicates()
 
 
+def latest_documents(docs: DataFrame) -> DataFrame:
+    """The latest usable version of each document as a ping whose `_id` is the document's id.
+
+    Versions are ordered by `__v` where that is a JSON number (anything else
+    comes first), then clock time, then text.
+    """
+    version = F.from_json("body", "`__v` double", {"allowNonNumericNumbers": "false"})["__v"]
+    usable = with_canonical(probe(docs)).where(F.col("is_object") & F.col("updatedAt").isNotNull())
+    fields = [n for n, _ in DOC_FIELDS if n != "_id"]
+    latest = usable.groupBy("doc_id").agg(
+        F.max_by(F.struct(*fields), F.struct(version.alias("version"), "updatedAt", "body")).alias("latest"))
+    return latest.select(F.col("doc_id").alias("_id"), *[F.col(f"latest.{n}").alias(n) for n in fields])
+
+
+def upsert_pings(store: DataFrame, documents: DataFrame) -> DataFrame:
+    """`store` with every row of `documents` in place of the one with its `_id`, or added.
+
+    Rows are replaced whole, nulls included, so merging again changes nothing.
+    """
+    columns = [n for n, _ in DOC_FIELDS]
+    return (store.select(columns).join(documents.select("_id"), "_id", "left_anti").select(columns)
+            .unionByName(documents.select(columns)))
+
+
 def ping_rejects(docs: DataFrame) -> DataFrame:
     """Documents ingest leaves out, with the reason ('bad_json' or 'no_timestamp')."""
     canon = with_canonical(probe(docs))
@@ -117,7 +141,7 @@ def doc_key_census(docs: DataFrame) -> DataFrame:
     """Top-level key spellings in JSON-object bodies, documents containing
     each, and the canonical field each feeds (NULL when none reads it)."""
     keys = F.json_object_keys(F.col("body"))
-    exploded = (docs.where(keys.isNotNull())
+    exploded = (docs.where(is_json_object(F.col("body")))
                 .select(F.explode(F.array_distinct(keys)).alias("key")))
     counts = exploded.groupBy("key").agg(F.count(F.lit(1)).alias("n_docs"))
     mapping = canonical_of_key()

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from telemetrix.schema import PING_COLUMNS
 from telemetrix.session import table_path
@@ -55,14 +56,27 @@ def read_ping_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ping_docs").select("doc_id", "body")
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A CSV table with a header row, typed by a declared DDL schema."""
-    return spark.read.csv(path, header=True, schema=schema)
+#: CSV files that give every value back as it was: null apart from empty text,
+#: spaces, quotes, line breaks and microseconds kept.
+CSV_OPTIONS = {
+    "header": True, "escape": '"', "multiLine": True, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
 
 
-def write_csv_table(df: DataFrame, path: str) -> None:
-    """Overwrite a CSV table (with header) with the distinct rows of df."""
-    df.dropDuplicates().write.mode("overwrite").csv(path, header=True)
+def write_csv_table(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write `df` as CSV files with a header line each.
+
+    Files with line breaks inside values can't be split, so their size is limited.
+    """
+    df.write.options(**CSV_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The table that `write_csv_table` wrote, typed by its declared schema."""
+    # Cells without quotes are null. The reader names them by a text that no value has,
+    # as it would otherwise take quoted empty text for null too.
+    return spark.read.options(**CSV_OPTIONS, nullValue="\0null\0").schema(schema).csv(path)
 
 
 def write_parquet_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:

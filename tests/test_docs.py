@@ -56,3 +56,34 @@ def test_key_census(spark):
     assert got["id"] == (1, "_id")
     assert got["_id"] == (6, "_id")
     assert got["Disk Total"] == (1, "disk_total")
+
+
+def test_only_whole_numbers_and_whole_objects_count(spark):
+    # Made-up bodies: the first spelling with any text decides; numbers and objects must be complete.
+    docs = spark.createDataFrame([
+        ("n1", '{"_id": "n1", "updatedAt": "2024-01-02 00:00:00", "battery": "abc", "battery-level": "55", "speed": "12d"}'),
+        ("n2", '{"_id": "n2", "updatedAt": "2024-01-02 00:00:00", "speed": "1.5e1", "user_id": "7.0"} junk'),
+        ("n3", '{"_id": "n3", "updatedAt": "2024-01-02 00:00:00", "speed": "1.5e1", "user_id": "7.0"}'),
+    ], "doc_id string, body string")
+    rows = {r["_id"]: r for r in ping_docs.ingest_ping_docs(docs).collect()}
+    assert set(rows) == {"n1", "n3"}
+    assert rows["n1"].battery is None and rows["n1"].speed is None
+    assert rows["n3"].speed == 15.0 and rows["n3"].user_id == 7
+    assert [(r.doc_id, r.reason) for r in ping_docs.ping_rejects(docs).collect()] == [("n2", "bad_json")]
+
+
+def test_latest_version_replaces_the_whole_row(spark):
+    at = '"updatedAt": "2024-01-02 00:00:00"'
+    # Made-up versions of four documents.
+    docs = spark.createDataFrame([
+        ("a", '{"__v": 10, "battery": 1, %s}' % at), ("a", '{"__v": 9, "battery": 2, "brand": "x", %s}' % at),
+        ("a", '{"__v": 11, "battery": 3}'), ("b", '{"__v": "7", "battery": 4, %s}' % at),
+        ("b", '{"__v": -1, "battery": 5, %s}' % at), ("c", '{"battery": 6, %s}' % at),
+        ("c", '{"battery": 7, "updatedAt": "2024-01-03 00:00:00"}'), ("d", "{"),
+    ], "doc_id string, body string")
+    latest = ping_docs.latest_documents(docs)
+    assert sorted((r["_id"], r.battery, r.brand) for r in latest.collect()) == [("a", 1, None), ("b", 5, None), ("c", 7, None)]
+    store = latest.where("_id = 'a'").selectExpr("* except (brand, _id)", "'old' as brand", "explode(array('a', 'z')) as _id")
+    once = ping_docs.upsert_pings(store, latest)
+    assert sorted((r["_id"], r.brand) for r in once.collect()) == [("a", None), ("b", None), ("c", None), ("z", "old")]
+    assert once.exceptAll(ping_docs.upsert_pings(once, latest)).count() == 0

@@ -21,3 +21,17 @@ def test_held_out_accuracy(spark):
     scored = model.score(fitted, test).join(targets, "user_id")
     accuracy = scored.select(F.avg(((F.col("probability") > 0.5).cast("int") == F.col("profitable")).cast("double"))).first()[0]
     assert accuracy > 0.9
+
+
+def test_screening_equals_comparing_all_pairs(spark):
+    # Made-up users with many equal and some missing values.
+    rows = [(i, None if i % 11 == 0 else float(i * 7 % 13), int(i * 5 % 7 > 2)) for i in range(200)]
+    base = spark.createDataFrame(rows, "user_id long, disk_pct double, profitable int")
+    feats = base.select("user_id", "disk_pct", *[F.lit(0.0).alias(c) for c in model.NUMERIC_FEATURES if c != "disk_pct"])
+    got = {r.feature: r for r in model.screen_features(feats, base.select("user_id", "profitable")).collect()}
+    good, bad = ([v for _, v, label in rows if label == k and v is not None] for k in (1, 0))
+    auc = sum((g > b) + (g == b) / 2 for g in good for b in bad) / len(good) / len(bad)
+    own = got["disk_pct"]
+    assert len(got) == 152 and got["speed"].auc == 0.5
+    assert abs(own.auc - auc) < 1e-12 and abs(own.mean_profitable - sum(good) / len(good)) < 1e-9
+    assert (own.n_targets, own.n_missing) == (len(good) + len(bad), 200 - len(good) - len(bad))
