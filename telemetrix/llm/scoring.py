@@ -6,11 +6,16 @@ bounds. The attention model trains in rounds: every block improves a copy of
 the weights on its own share of windows, and the copies are averaged. So what
 the model learns from grows with the corpus, and no task holds more than a
 block.
+
+Attention over subwords knows the context but not whole words. A word's
+probability is therefore the mean of two: the product of its tokens' under the
+attention model, and its share of all words in the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +31,7 @@ from telemetrix.llm.textbytes import slices, words
 from telemetrix.llm.tokenfiles import word_ids
 
 BLOCK = ("block bigint, doc_ids array<bigint>, learn array<boolean>, n_words array<int>, hashes array<bigint>, "
-         "uses array<int>, word_places binary, sizes array<int>, tokens binary")
+         "uses array<int>, word_places binary, word_sizes binary, sizes array<int>, tokens binary")
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -45,12 +50,13 @@ def _encode_block(batch: pa.RecordBatch, block: int, tokenizer_path: str, end_id
 
     `hashes` are its distinct words, the most frequent first, `uses` how often
     training texts hold each, and `word_places` the place in `hashes` of every
-    word of every text. `tokens` are all token ids, each text ending with the
-    end id.
+    word of every text, `word_sizes` its number of tokens. `tokens` are all
+    token ids, each text ending with the end id.
     """
     known = word_ids(tokenizer_path)
     end = np.array([end_id], known.dtype).tobytes()
-    ids = [known.encode(t.as_py()) + end for t in batch.column("text")]
+    by_word = [known.by_word(t.as_py()) for t in batch.column("text")]
+    ids = [b"".join(x) + end for x in by_word]
     parts = [(h, owner + t.first) for t in slices(batch.column("text")) for h, owner in [words(t, lower=True)]]
     hashes, owner = (np.concatenate(x) for x in zip(*parts))
     learn = batch.column("learn").to_numpy(zero_copy_only=False).astype(bool)
@@ -64,6 +70,8 @@ def _encode_block(batch: pa.RecordBatch, block: int, tokenizer_path: str, end_id
         "n_words": [np.bincount(owner, minlength=batch.num_rows).astype(np.int32)],
         "hashes": [distinct[order].view(np.int64)], "uses": [uses.astype(np.int32)],
         "word_places": pa.array([_packed(rank[place])]),
+        "word_sizes": pa.array([_packed(np.fromiter(
+            map(len, chain.from_iterable(by_word)), np.uint32, len(place)) // np.uint32(known.dtype.itemsize))]),
         "sizes": [np.array([len(x) // known.dtype.itemsize for x in ids], np.int32)], "tokens": pa.array([_packed(np.frombuffer(b"".join(ids), known.dtype))])}
     lists = {k: pa.ListArray.from_arrays([0, len(v[0])], pa.array(v[0])) if isinstance(v, list) else v for k, v in row.items()}
     return pa.RecordBatch.from_pydict(lists)
@@ -95,12 +103,11 @@ def encode_blocks(docs: DataFrame, tokenizer_path: str, end_id: int, block_bytes
     return docs.select("doc_id", "learn", "text").mapInArrow(run, BLOCK)
 
 
-def baseline(blocks: DataFrame) -> DataFrame:
-    """Per document its score under word frequencies, with `n_tokens`, `n_known` and `train_tokens`.
+def word_uses(blocks: DataFrame) -> tuple[DataFrame, int, int, int]:
+    """`blocks` with `counts`, the uses of their words in all training texts.
 
-    A word's probability is (c + 0.1) / (N + 0.1 (V + 1)): c its uses in
-    training texts, N all their words, V the distinct ones. The end of a text
-    counts as a word.
+    Also returns how many words those texts have, how many distinct ones, and
+    how many ends. The end of a text counts as a word.
     """
     own = blocks.select("block", F.posexplode(F.arrays_zip("hashes", "uses")).alias("place", "word")).select(
         "block", "place", F.col("word.hashes").alias("hash"), F.col("word.uses").alias("uses"))
@@ -109,29 +116,10 @@ def baseline(blocks: DataFrame) -> DataFrame:
                                 (F.row_number().over(same.orderBy("block")) == 1).alias("first")), "word-uses")
     n, v = counted.where("first and c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     ends = blocks.select(F.explode("learn").alias("learn")).where("learn").count()
-    n, v = n + ends, v + (ends > 0)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        usual = np.log10(n + 0.1 * (v + 1))
-        for row in _rows(batches):
-            counts = row["counts"]
-            c = np.zeros(len(counts))
-            if len(counts):
-                c[counts.field("place").to_numpy()] = counts.field("c").to_numpy()
-            places = _unpacked(row["word_places"], np.dtype(np.uint32))
-            size = row["n_words"].to_numpy()
-            owner = np.repeat(np.arange(len(size)), size)
-            score = np.bincount(owner, np.log10(c + 0.1)[places], len(size)) + np.log10(ends + 0.1) - (size + 1) * usual
-            known = np.bincount(owner, (c > 0)[places], len(size)).astype(np.int64) + (ends > 0)
-            yield pa.RecordBatch.from_arrays(
-                [row["doc_ids"], pa.array(size + 1, pa.int64()), pa.array(known, pa.int64()),
-                 pa.array(np.full(len(size), n, np.int64)), pa.array(score)],
-                names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score"])
-
     counts = counted.groupBy("block").agg(F.collect_list(F.struct("place", "c")).alias("counts"))
-    return blocks.select("block", "doc_ids", "n_words", "word_places").join(counts, "block", "left").withColumn(
-            "counts", F.coalesce("counts", F.array().cast("array<struct<place: int, c: bigint>>"))).mapInArrow(
-        run, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double")
+    found = blocks.drop("hashes", "uses", "learn").join(counts, "block", "left").withColumn(
+        "counts", F.coalesce("counts", F.array().cast("array<struct<place: int, c: bigint>>")))
+    return found, n + ends, v + (ends > 0), ends
 
 
 def _texts_of(row: dict, dtype: np.dtype, end_id: int, learning: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -217,13 +205,29 @@ def score_texts(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     blocks = stored(encode_blocks(docs.select(
         "doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn")), tokenizer_path, end_id), "text-blocks")
     shared = docs.sparkSession.sparkContext.broadcast(train_model(blocks, tokenizer_path, end_id))
+    counted, n, v, ends = word_uses(blocks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
+            counts, n_words = row["counts"], row["n_words"].to_numpy().astype(np.int64)
+            uses = np.zeros(len(counts) + 1)  # the last place is the end of a text
+            uses[-1] = ends
+            if len(counts):
+                uses[counts.field("place").to_numpy()] = counts.field("c").to_numpy()
+            chance = (uses + 0.1) / (n + 0.1 * (v + 1))
+            text_ends = np.cumsum(n_words)
+            places = np.insert(_unpacked(row["word_places"], np.dtype(np.uint32)).astype(np.int64), text_ends, len(counts))
+            firsts = text_ends - n_words + np.arange(len(n_words))
             tokens, starts = _texts_of(row, dtype, end_id, learning=False)
-            each = attention.log_probabilities(shared.value, tokens, starts)
-            yield pa.RecordBatch.from_arrays([row["doc_ids"], pa.array(np.add.reduceat(each, starts, dtype=float))],
-                                             names=["doc_id", "score"])
+            by_token = np.delete(attention.log_probabilities(shared.value, tokens, starts), starts)
+            last = np.cumsum(np.insert(_unpacked(row["word_sizes"], np.dtype(np.uint32)).astype(np.int64), text_ends, 1))
+            by_word = np.diff(np.concatenate(([0.0], np.cumsum(by_token, dtype=float)))[last], prepend=0.0)
+            score = np.log10((10 ** by_word + chance[places]) / 2)
+            per_text = lambda values, kind: pa.array(np.add.reduceat(values, firsts, dtype=kind))
+            yield pa.RecordBatch.from_arrays(
+                [row["doc_ids"], pa.array(n_words + 1), per_text((uses > 0)[places], np.int64),
+                 pa.array(np.full(len(n_words), n)), per_text(np.log10(chance)[places], float), per_text(score, float)],
+                names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    scores = blocks.select("doc_ids", "sizes", "tokens").mapInArrow(run, "doc_id bigint, score double")
-    return baseline(blocks).join(scores, "doc_id")
+    return counted.mapInArrow(run, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, "
+                                   "base_score double, score double")

@@ -13,6 +13,7 @@ The dictionary lies beside the files under its hash.
 from __future__ import annotations
 
 import hashlib
+import re
 import string
 import struct
 import uuid
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 MAGIC = b"TOKZD001"
 FOOTER = struct.Struct("<QQ8s")
 CACHED_WORDS = 500_000
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 class WordIds(dict):
@@ -75,6 +77,11 @@ class WordIds(dict):
             text = text.lower()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
+    def by_word(self, text: str | None) -> list[bytes]:
+        """Token ids of each word between ASCII white space."""
+        text = text or ""
+        return list(map(self.__getitem__, WORD.findall(text.lower() if self.folds and text.isascii() else text)))
+
 
 _word_ids: dict[str, WordIds] = {}
 

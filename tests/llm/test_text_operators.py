@@ -160,6 +160,8 @@ def test_attention_gradients_and_scores(docs, empty, texts, tokenizer):
     got = {r.doc_id: r for r in scoring.score_texts(learn, tokenizer, 49407).collect()}
     assert len(got) == len(texts) and all(r.score < 0 and r.base_score < 0 for r in got.values())
     assert (got[3].n_tokens, got[3].n_known) == (2, 1)
+    known = tokenfiles.word_ids(tokenizer)
+    assert b"".join(known.by_word("One two,\tTHREE\n\n four ")) == known.encode("One two, THREE four")
     assert scoring.score_texts(empty.withColumn("learn", F.lit(True)), tokenizer, 49407).count() == 0
 
 
