@@ -23,15 +23,28 @@ from telemetrix.sources.tables import read_table
 TOKENIZER, END_ID = "word_bpe_49k.json", 49407
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """`docs` with `row_number`, which no two rows share; stored, so that it stays the same."""
+    return stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier, trained on the labelled ones, takes for good."""
     return keep_good(docs, train_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of near copies."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The first document of every group of near copies.
+
+    Rows are told apart by number, so that those without an id are compared
+    too and rows that repeat a document are copies of it.
+    """
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_number"), "component_id")
+    first = rows.select("row_number", "doc_id").join(groups, "row_number").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_number")).alias("first"))
+    return rows.join(first.select("first.row_number"), "row_number", "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +55,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.sequence(F.lit(1), "copies").alias("copy"))
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode("copy")).select(docs.columns)
+    rows = numbered(docs)
+    copies = mix_sources(rows, row_key="row_number").where("copies > 0").select(
+        "row_number", F.sequence(F.lit(1), "copies").alias("copy"))
+    return rows.join(copies, "row_number").withColumn("copy", F.explode("copy")).select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

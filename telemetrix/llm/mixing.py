@@ -59,14 +59,17 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], budget_share: flo
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), budget_share: float = 1.5,
-                max_repeats: int = 2, seed: int = 17, least_pieces: int = 1024, piece_rows: int = 10_000) -> DataFrame:
+                max_repeats: int = 2, seed: int = 17, least_pieces: int = 1024, piece_rows: int = 10_000,
+                row_key: str | None = None) -> DataFrame:
     """Per document how often the mix takes it, and the sizes behind that.
 
     Returns `doc_id`, `source`, `size` (words), `source_size`, `target` (words
     its source should give), `copies` (0 to `max_repeats`) and `taken` (words
     taken, repeats counted). A source's documents all come once, in shuffled
     order, before any comes again. Which documents come depends on `doc_id`
-    and `seed` only, so reruns agree.
+    and `seed` only, so reruns agree. `row_key` names a column of `docs` that no
+    two rows share; it is returned too, to tell rows apart where ids are null or
+    repeated.
 
     Null and empty texts have size 0 and are taken 0 times; a null source is a
     source. Repeated rows count as separate documents, though they share a
@@ -74,8 +77,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), budget_sh
     empty one.
     """
     sizes = stored(docs.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
-    ).withColumn("row", F.monotonically_increasing_id()), "mix-sizes")
+        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        (F.col(row_key) if row_key else F.monotonically_increasing_id()).alias("row")), "mix-sizes")
     targets = stored(source_targets(sizes, weights, budget_share, max_repeats), "mix-targets")
     n_pieces = max(least_pieces, sizes.count() // piece_rows)
 
@@ -95,4 +98,4 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), budget_sh
     return (sizes.join(targets.drop("number"), same).drop(targets["source"]).join(copies, "row", "left")
             .withColumn("copies", F.coalesce("copies", F.lit(0)))
             .select("doc_id", "source", "size", "source_size", "target", "copies",
-                    (F.col("size") * F.col("copies")).alias("taken")))
+                    (F.col("size") * F.col("copies")).alias("taken"), *([F.col("row").alias(row_key)] if row_key else [])))

@@ -3,11 +3,13 @@
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from telemetrix.llm import (
     attention, contamination, language, mixing, neardup, outliers, quality, repeats, scoring, substrings, tokenfiles)
 
@@ -117,6 +119,15 @@ def test_mix_meets_targets(spark, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_corpus_keeps_rows_with_null_and_repeated_ids(spark):
+    rows = [(None if i < 20 else 7 if i < 40 else i, words(30, i), "s") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    copies = Counter(r.text for r in corpus_pipeline.mixed(spark, docs, "").collect())
+    assert set(copies) == {t for _, t, _ in rows} and max(copies.values()) == 2
+    once = corpus_pipeline.one_of_each(spark, docs.union(docs), "").collect()
+    assert sorted(r.text for r in once) == sorted(t for _, t, _ in rows)
+
+
 def test_contamination_matches_direct_search(spark, docs, empty, texts):
     items = [(1, " ".join(PASSAGE.split()[20:35])), (2, "One"), (3, None), (4, "34"), (5, ""), (6, "so so so"), (1, "tis")]
     bench = spark.createDataFrame(items, "item_id bigint, text string")
