@@ -3,9 +3,9 @@
 Texts are encoded once, in blocks of some thousand documents. Corpus counts are
 Spark aggregates over all training documents, of a size that the vocabulary
 bounds. The attention model trains in rounds: every block improves a copy of
-the weights on its own share of windows, and the copies are averaged. So what
-the model learns from grows with the corpus, and no task holds more than a
-block.
+the weights on a share of its windows, and the copies are averaged. After the
+last round each window was learned from once. Small blocks are merged for that,
+and no task holds much more than a block.
 
 Attention over subwords knows the context but not whole words. A word's
 probability is therefore the mean of two: the product of its tokens' under the
@@ -149,9 +149,27 @@ def _summed(blocks: DataFrame, count: Callable[[np.ndarray, np.ndarray], np.ndar
     return out
 
 
+def training_windows(tokens: np.ndarray, turn: int, turns: int) -> np.ndarray:
+    """One of `turns` shares of the windows of `tokens`, in random order.
+
+    The windows of all shares together predict every token but the first. Fewer
+    tokens than a window holds are repeated to fill one.
+    """
+    size = attention.CONTEXT
+    if len(tokens) <= size:
+        tokens = np.resize(tokens, size + 1)
+    starts = np.minimum(np.arange(0, len(tokens) - 1, size), len(tokens) - 1 - size)
+    at = np.random.default_rng(turn).permutation(starts[turn::turns])
+    return tokens[at[:, None] + np.arange(size + 1)]
+
+
 def train_model(blocks: DataFrame, tokenizer_path: str, end_id: int, rounds: int = 3,
-                tokens_per_window: int = 3000) -> attention.Model:
-    """An attention model from the training texts of all `blocks`."""
+                merged_tokens: int = 1 << 20) -> attention.Model:
+    """An attention model from all training texts of all `blocks`.
+
+    Blocks are merged until they hold `merged_tokens`, as a copy of the weights
+    that saw few windows has learned little.
+    """
     known = word_ids(tokenizer_path)
     dtype, size = known.dtype, known.tokenizer.get_vocab_size()
     shape = (attention.PREVIOUS, attention.COMMON)
@@ -167,21 +185,32 @@ def train_model(blocks: DataFrame, tokenizer_path: str, end_id: int, rounds: int
 
     model = attention.new_model(attention.Counts(
         tokens, rank, _summed(blocks, pairs, shape[0] * shape[1], dtype, end_id).reshape(shape)))
+    merged = blocks.select("learn", "sizes", "tokens").coalesce(max(1, int(tokens.sum()) // merged_tokens))
+
+    def learned_from(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        held = []
+        for row in _rows(batches):
+            held.append(_texts_of(row, dtype, end_id, learning=True)[0])
+            if sum(map(len, held)) >= merged_tokens:
+                yield np.concatenate(held)
+                held = []
+        if any(map(len, held)):
+            yield np.concatenate(held)
+
     for turn in range(rounds):
         shared = blocks.sparkSession.sparkContext.broadcast(model)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in _rows(batches):
-                tokens, _ = _texts_of(row, dtype, end_id, learning=True)
-                n = len(tokens) // tokens_per_window
-                if n and len(tokens) > attention.CONTEXT:
-                    at = np.random.default_rng([turn, row["block"].as_py()]).integers(0, len(tokens) - attention.CONTEXT, n)
-                    better = attention.train(shared.value, tokens[at[:, None] + np.arange(attention.CONTEXT + 1)]).flat()
+            for tokens in learned_from(batches):
+                windows = training_windows(tokens, turn, rounds)
+                n = len(windows)
+                if n:
+                    better = attention.train(shared.value, windows).flat()
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.arange(len(better))), pa.array(better.astype(float) * n), pa.array(np.full(len(better), float(n)))],
                         names=["place", "value", "n"])
 
-        table = (blocks.select("block", "learn", "sizes", "tokens").mapInArrow(run, "place bigint, value double, n double")
+        table = (merged.mapInArrow(run, "place bigint, value double, n double")
                  .groupBy("place").agg((F.sum("value") / F.sum("n")).alias("value")).orderBy("place").toArrow())
         if len(table):
             model = model.with_flat(table["value"].to_numpy())

@@ -193,6 +193,15 @@ def test_attention_gradients_and_scores(docs, empty, texts, tokenizer):
     assert scoring.score_texts(empty.withColumn("learn", F.lit(True)), tokenizer, 49407).count() == 0
 
 
+def test_attention_learns_from_every_training_text(spark, tokenizer):
+    for n in (5, 33, 34, 1000):
+        seen = np.concatenate([scoring.training_windows(np.arange(n), turn, 3)[:, 1:].ravel() for turn in range(3)])
+        assert set(range(1, n)) <= set(seen)
+    few = spark.createDataFrame([(i, True, words(8, i)) for i in range(12)], "doc_id bigint, learn boolean, text string")
+    blocks = scoring.encode_blocks(few.repartition(6), tokenizer, 49407).cache()
+    assert scoring.train_model(blocks, tokenizer, 49407).weights["distance"].any()
+
+
 def test_automaton_and_language(spark, docs, empty):
     text = [1, 2, 1, 1, 2, 3]
     table = language.suffix_automaton(text, 4)
