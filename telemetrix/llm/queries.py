@@ -37,7 +37,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the long lines that an earlier one already holds."""
+    """Every document without the lines that an earlier one already holds."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents"))
 
 

@@ -57,7 +57,7 @@ def _cut(text: str | None, spans: list[dict] | None) -> str | None:
     return "".join([*kept, text[at:]])
 
 
-def remove_repeats(docs: DataFrame, separator: str = "\n", min_words: int = 25) -> DataFrame:
+def remove_repeats(docs: DataFrame, separator: str = "\n", min_words: int = 1) -> DataFrame:
     """Every document without the units that an earlier place in the corpus already holds.
 
     Units are lines, or paragraphs with `separator` set to a blank line. Of
@@ -66,7 +66,8 @@ def remove_repeats(docs: DataFrame, separator: str = "\n", min_words: int = 25)
     `removed`: start, end (character offsets in the original text) and the
     `doc_id` that keeps the unit.
 
-    Units of fewer than `min_words` words are never removed. A null text stays
+    Units of fewer than `min_words` words are never removed; by default these are
+    the ones without words. A null text stays
     null, an empty one empty. Rows with the same `doc_id` count as one
     document; those with a null `doc_id` pass through unchanged. Other columns
     are ignored, and an empty table gives an empty one.

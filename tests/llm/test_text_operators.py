@@ -55,6 +55,14 @@ def test_repeated_lines_go_but_the_first(docs, empty, texts):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_short_repeated_lines_go_too(spark):
+    lines = [words(6, i) for i in range(10)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(["own", *lines, "", ""])), (3, "\n\n")]
+    got = {r.doc_id: r for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert (got[1].text, got[2].text.strip(), got[3].text) == (rows[0][1], "own", "\n\n")
+    assert [got[i].n_removed for i in (1, 2, 3)] == [0, 10, 0]
+
+
 def test_repeated_strings_match_direct_search(docs, empty, texts):
     data = {i: (t or "").encode() for i, t in enumerate(texts)}
     length, seen = 60, {}
