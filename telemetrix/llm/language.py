@@ -113,27 +113,32 @@ def parse_texts(texts: list[str], parser: Parser) -> np.ndarray:
 def train_parser(labelled: DataFrame, chars_per_language: int = 30_000, texts_per_language: int = 300) -> Parser:
     """Automata from a bounded sample of `labelled` (`text`, `lang`).
 
-    The sample is an excerpt of each of `texts_per_language` texts of a
-    language, those with the least hash. Of their characters,
-    `chars_per_language` feed the automaton and as many again set the
-    language's usual phrase rate.
+    The sample is an excerpt of each of `texts_per_language` different texts of
+    a language, those with the least hash, from a place that the hash picks. Half
+    of the excerpts feed the automaton, the others set the language's usual
+    phrase rate; each half has about `chars_per_language` characters.
     """
-    excerpt = 2 * chars_per_language // texts_per_language * 2
-    least = Window.partitionBy("lang").orderBy("h", "text")
-    rows = (labelled.where("length(text) > 0 and lang is not null")
-            .select(F.col("lang").cast("string").alias("lang"), F.substring("text", 1, excerpt).alias("text"),
-                    F.xxhash64("text").alias("h"))
-            .withColumn("place", F.row_number().over(least)).where(F.col("place") <= texts_per_language)
-            .select("lang", "place", "text").collect())
+    texts = labelled.where("length(text) > 0 and lang is not null").select(
+        F.col("lang").cast("string").alias("lang"), "text", F.xxhash64("text").alias("h"))
+    picked = (texts.select("lang", "h").distinct()
+              .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("h")))
+              .where(F.col("place") <= texts_per_language))
+    sizes = picked.groupBy("lang").agg(F.ceil(F.lit(2 * chars_per_language) / F.count("*")).cast("int").alias("size"))
+    spare = F.greatest(F.length("text") - F.col("size"), F.lit(0)) + 1
+    start = F.pmod(F.xxhash64("h"), spare).cast("int") + 1
+    rows = (texts.join(F.broadcast(picked.join(sizes, "lang")), ["lang", "h"])
+            .select("lang", "place", F.substring("text", start, F.col("size")).alias("text"))
+            .groupBy("lang", "place").agg(F.min("text").alias("text")).collect())
     sample: dict[str, list[str]] = {}
     for row in sorted(rows):
         sample.setdefault(row.lang, []).append(row.text)
     languages = sorted(sample)
     learn, check = {}, {}
-    for lang, texts in sample.items():
-        joined = " ".join(texts)
-        half = min(chars_per_language, (len(joined) + 1) // 2)
-        learn[lang], check[lang] = joined[:half], joined[half:2 * half] or joined
+    for lang, own in sample.items():
+        if len(own) == 1:
+            half = (len(own[0]) + 1) // 2
+            own = [own[0][:half], own[0][half:] or own[0]]
+        learn[lang], check[lang] = " ".join(own[::2]), " ".join(own[1::2])
     alphabet = np.unique(np.frombuffer(" ".join(learn.values()).lower().encode("utf-32-le"), np.uint32))
     tables = [suffix_automaton(_symbols(learn[x], alphabet).tolist(), len(alphabet) + 1) for x in languages]
     parser = Parser(languages, alphabet, tables, np.ones(len(languages)))

@@ -228,3 +228,14 @@ def test_automaton_and_language(spark, docs, empty):
     odd = {r.doc_id: r.lang_pred for r in language.identify_language(docs, parser).collect()}
     assert odd[0] == odd[1] == odd[13] == "und" != odd[3]
     assert language.identify_language(empty, language.train_parser(empty)).count() == 0
+
+
+def test_copies_do_not_fill_the_language_sample(spark):
+    heading = "x" * 500  # all texts begin alike
+    rows = [(f"{heading} {words(300, i)}", "a") for i in range(20)]
+    copied = min((t for t, _ in rows), key=lambda t: spark.range(1).select(F.xxhash64(F.lit(t))).first()[0])
+    known = spark.createDataFrame(rows + [(copied, "a")] * 50, "text string, lang string")
+    once = language.train_parser(spark.createDataFrame(rows, "text string, lang string"), 3000, 10)
+    parser = language.train_parser(known, 3000, 10)
+    assert (parser.tables[0].shape, parser.phrases_per_char[0]) == (once.tables[0].shape, once.phrases_per_char[0])
+    assert {chr(c) for c in parser.alphabet} >= set("tarimoselun")
