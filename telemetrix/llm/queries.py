@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetrix.llm import contamination, language, mixing, neardup, outliers, quality, repeats, scoring, substrings, tokenfiles
+from telemetrix.llm import (
+    contamination, divergence, language, mixing, neardup, outliers, packing, quality, repeats, scoring, substrings, tokenfiles)
 from telemetrix.llm.tables import learns_from
 from telemetrix.session import new_output_path
 from telemetrix.sources.tables import read_table
@@ -89,3 +90,18 @@ def without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return left.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str = "word_bpe_49k.json", end_id: int = 1) -> DataFrame:
+    """Place and checksum of every document's token ids in training sequences of 4096 tokens.
+
+    `tokenizer` is a file in the folder that TOKENIZER_DIR names.
+    """
+    pieces = packing.token_pieces(
+        read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], tokenizer), end_id)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).drop("row")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the vocabularies of each language's sources lie apart, and what each overuses."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
