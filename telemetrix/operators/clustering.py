@@ -9,14 +9,18 @@ batch, with users spread across tasks by a hash partitioning on the user.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from telemetrix.operators.grouped import map_key_groups
+from telemetrix.session import materialize
 
 LOCATION_CLASS_SCHEMA = "user_id long, lat_k long, lon_k long, location_class string, n_pings long"
 TIMING_CLASS_SCHEMA = "user_id long, second_of_day int, timing_class string, n_pings long"
@@ -28,18 +32,43 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # ---------------------------------------------------------------- locations
 
-def _assign(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    d = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-    return np.argmin(d, axis=1)
+def nearest_centre(points: np.ndarray, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Index of the centre nearest to each point; ties go to the earlier centre.
+
+    Points are whole grid steps and a centre is a sum of points over their
+    number, so distances are fractions. Floating point decides where it safely
+    can; distances too close for it are compared as whole numbers. `sums` and
+    `counts` hold the centres of all points (k, 2 and k) or of each (n, k, 2
+    and n, k).
+    """
+    distance = ((points[:, None, :] - sums / counts[..., None]) ** 2).sum(axis=2)
+    labels = distance.argmin(axis=1)
+    least = distance.min(axis=1, keepdims=True)
+    unsure = np.flatnonzero((distance <= least * (1 + 1e-9) + 1e-6).sum(axis=1) > 1)
+    if len(unsure):
+        sums, counts = np.broadcast_to(sums, (*distance.shape, 2)), np.broadcast_to(counts, distance.shape)
+        for i in unsure:
+            labels[i] = _exactly_nearest(points[i].tolist(), sums[i].tolist(), counts[i].tolist())
+    return labels
+
+
+def _exactly_nearest(point: list[int], sums: list[list[int]], counts: list[int]) -> int:
+    best, over, under = 0, None, 1
+    for k, ((x, y), n) in enumerate(zip(sums, counts)):
+        squared = (n * point[0] - x) ** 2 + (n * point[1] - y) ** 2
+        if over is None or squared * under < over * n * n:
+            best, over, under = k, squared, n * n
+    return best
 
 
 def kmeans3(points: np.ndarray, max_rounds: int = 300) -> np.ndarray:
-    """Lloyd's 3-means with a deterministic farthest-first start.
+    """Lloyd's 3-means with a deterministic farthest-first start, free of rounding.
 
-    `points` must be sorted by (latitude, longitude). The first centre is the
-    lowest point; each next one is the point farthest from the chosen centres
-    (ties: lowest point). Assignment ties go to the earlier centre; an emptied
-    cluster keeps its centre. Stops when assignments stop changing.
+    `points` are whole grid steps sorted by (latitude, longitude). The first
+    centre is the lowest point; each next one is the point farthest from the
+    chosen centres (ties: lowest point). Assignment ties go to the earlier
+    centre; an emptied cluster keeps its centre. Stops when assignments stop
+    changing.
     """
     chosen = [0]
     nearest = ((points - points[0]) ** 2).sum(axis=1)
@@ -47,16 +76,14 @@ def kmeans3(points: np.ndarray, max_rounds: int = 300) -> np.ndarray:
         i = int(np.argmax(nearest))
         chosen.append(i)
         nearest = np.minimum(nearest, ((points - points[i]) ** 2).sum(axis=1))
-    centres = points[chosen].astype(float)
-    labels = _assign(points, centres)
+    sums, counts = points[chosen], np.ones(3, np.int64)
+    labels = nearest_centre(points, sums, counts)
     for _ in range(max_rounds):
-        new_centres = centres.copy()
         for k in range(3):
             members = labels == k
             if members.any():
-                new_centres[k] = points[members].mean(axis=0)
-        new_labels = _assign(points, new_centres)
-        centres = new_centres
+                sums[k], counts[k] = points[members].sum(axis=0), members.sum()
+        new_labels = nearest_centre(points, sums, counts)
         if np.array_equal(new_labels, labels):
             break
         labels = new_labels
@@ -85,8 +112,7 @@ def point_classes(lat_k: np.ndarray, lon_k: np.ndarray, weights: np.ndarray) ->
         return np.zeros(1, dtype=int)
     if n == 2:
         return np.array([0, 1]) if weights[0] >= weights[1] else np.array([1, 0])
-    pts = np.column_stack([lat_k, lon_k]).astype(float)  # whole grid steps: equal distances compare equal
-    return _number_clusters(kmeans3(pts), weights)
+    return _number_clusters(kmeans3(np.column_stack([lat_k, lon_k]).astype(np.int64)), weights)
 
 
 def _points_of_user(key: tuple, cols: dict) -> dict:
@@ -102,7 +128,7 @@ def classify_user_points(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out)
 
 
-def location_classes(located: DataFrame, max_points_in_task: int = 50_000) -> DataFrame:
+def location_classes(located: DataFrame, max_points_in_task: int = 1_000_000) -> DataFrame:
     """Location class of each distinct point of each user.
 
     `located`: located pings with non-null `user_id` and grid keys. Returns
@@ -113,12 +139,14 @@ def location_classes(located: DataFrame, max_points_in_task: int = 50_000) -> Da
     return classify_points(points, max_points_in_task)
 
 
-def classify_points(points: DataFrame, max_points_in_task: int = 50_000) -> DataFrame:
+def classify_points(points: DataFrame, max_points_in_task: int = 1_000_000) -> DataFrame:
     """(user_id, lat_k, lon_k, n_pings) -> location class per point.
 
     Users with at most `max_points_in_task` distinct points are fitted in one
     Python task each; larger users run the same algorithm as distributed
-    iterations, so no task ever holds a very large user's points.
+    iterations, so no task ever holds a very large user's points. Both count
+    in whole numbers and compare centres by the same function, so where a user
+    is fitted doesn't change the classes.
     """
     sizes = points.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
     sized = points.join(sizes, "user_id")
@@ -130,57 +158,53 @@ def classify_points(points: DataFrame, max_points_in_task: int = 50_000) -> Data
     return fitted_small.unionByName(kmeans3_distributed(large))
 
 
-def _dist2(lat, lon, clat, clon):
-    return (lat - clat) * (lat - clat) + (lon - clon) * (lon - clon)
+CENTRES = [f"c{k}_{part}" for k in range(3) for part in ("lat", "lon", "n")]
 
 
-def _assign_expr(prefix: str = "c"):
-    d = [_dist2(F.col("lat"), F.col("lon"), F.col(f"{prefix}{k}_lat"), F.col(f"{prefix}{k}_lon")) for k in range(3)]
-    return (F.when((d[0] <= d[1]) & (d[0] <= d[2]), F.lit(0))
-            .when(d[1] <= d[2], F.lit(1)).otherwise(F.lit(2)))
+@F.pandas_udf(IntegerType())
+def _nearest_centre(lat: pd.Series, lon: pd.Series, *centres: pd.Series) -> pd.Series:
+    own = np.column_stack([c.to_numpy() for c in centres]).reshape(-1, 3, 3)
+    return pd.Series(nearest_centre(np.column_stack([lat, lon]), own[..., :2], own[..., 2]))
 
 
 def kmeans3_distributed(points: DataFrame, max_rounds: int = 300) -> DataFrame:
     """The same 3-means as `kmeans3`, for users too large for one task.
 
-    Each round is a grouped mean per (user, cluster) and a join of the small
-    per-user centre table back to the points; the labelled points are
-    checkpointed every round, and the loop ends when no label changes.
-    Only users with three or more distinct points should be passed.
+    Each round sums the points of every (user, cluster) and joins the small
+    table of centres back to them; the labelled points are written every round,
+    and the loop ends when no label changes. Only users with three or more
+    distinct points should be passed.
     """
-    from telemetrix.session import materialize
-
-    pts = materialize(points.select(
-        "user_id", "lat_k", "lon_k", "n_pings",
-        F.col("lat_k").cast("double").alias("lat"), F.col("lon_k").cast("double").alias("lon")))
-    lowest = pts.groupBy("user_id").agg(
-        F.min_by(F.struct("lat", "lon"), F.struct("lat_k", "lon_k")).alias("c0"))
-    cent = lowest.select("user_id", F.col("c0.lat").alias("c0_lat"), F.col("c0.lon").alias("c0_lon"))
-    near = pts.join(cent, "user_id").withColumn("_d", _dist2(F.col("lat"), F.col("lon"), F.col("c0_lat"), F.col("c0_lon")))
+    pts = materialize(points.select("user_id", F.col("lat_k").cast("long").alias("lat_k"),
+                                    F.col("lon_k").cast("long").alias("lon_k"), "n_pings"))
+    lowest = F.struct(-F.col("lat_k"), -F.col("lon_k"))
+    centres = pts.groupBy("user_id").agg(F.max_by(F.struct("lat_k", "lon_k"), lowest).alias("p0"))
     for k in (1, 2):
-        far = near.groupBy("user_id").agg(F.max_by(
-            F.struct("lat", "lon"), F.struct("_d", -F.col("lat_k"), -F.col("lon_k"))).alias("c"))
-        cent = cent.join(far.select("user_id", F.col("c.lat").alias(f"c{k}_lat"), F.col("c.lon").alias(f"c{k}_lon")),
-                         "user_id")
-        near = (pts.join(cent, "user_id").withColumn("_d", F.least(*[
-            _dist2(F.col("lat"), F.col("lon"), F.col(f"c{j}_lat"), F.col(f"c{j}_lon")) for j in range(k + 1)])))
-    cent = materialize(cent)
-    labelled = materialize(pts.join(cent, "user_id").select(*pts.columns, _assign_expr().alias("label")))
+        distance = F.least(F.lit(1 << 62), *[
+            (F.col("lat_k") - F.col(f"p{j}.lat_k")) ** 2 + (F.col("lon_k") - F.col(f"p{j}.lon_k")) ** 2 for j in range(k)])
+        farthest = pts.join(centres, "user_id").groupBy("user_id").agg(
+            F.max_by(F.struct("lat_k", "lon_k"), F.struct(distance, lowest)).alias(f"p{k}"))
+        centres = materialize(centres.join(farthest, "user_id"))
+    centres = centres.select("user_id", *[c.alias(name) for name, c in zip(CENTRES, [
+        x for k in range(3) for x in (F.col(f"p{k}.lat_k"), F.col(f"p{k}.lon_k"), F.lit(1).cast("long"))])])
+
+    def assigned(labelled: DataFrame) -> DataFrame:
+        return materialize(labelled.join(centres, "user_id").select(
+            *labelled.columns, _nearest_centre("lat_k", "lon_k", *CENTRES).alias("new_label")))
+
+    labelled = assigned(pts)
     for _ in range(max_rounds):
-        means = labelled.groupBy("user_id").agg(*[
-            x for k in range(3) for x in (F.avg(F.when(F.col("label") == k, F.col("lat"))).alias(f"m{k}_lat"),
-                                          F.avg(F.when(F.col("label") == k, F.col("lon"))).alias(f"m{k}_lon"))])
-        cent = materialize(cent.join(means, "user_id").select("user_id", *[
-            F.coalesce(F.col(f"m{k}_{a}"), F.col(f"c{k}_{a}")).alias(f"c{k}_{a}") for k in range(3) for a in ("lat", "lon")]))
-        step = materialize(labelled.join(cent, "user_id").select(
-            *pts.columns, "label", _assign_expr().alias("new_label")))
-        changed = step.where(F.col("label") != F.col("new_label")).limit(1).count()
-        labelled = step.select(*pts.columns, F.col("new_label").alias("label"))
-        if changed == 0:
+        labelled = labelled.select(*pts.columns, F.col("new_label").alias("label"))
+        sums = labelled.groupBy("user_id").agg(*[
+            F.sum(F.when(F.col("label") == k, value)).alias(f"s{k}_{part}") for k in range(3)
+            for part, value in (("lat", F.col("lat_k")), ("lon", F.col("lon_k")), ("n", F.lit(1)))])
+        centres = materialize(centres.join(sums, "user_id").select(
+            "user_id", *[F.coalesce("s" + c[1:], c).alias(c) for c in CENTRES]))
+        labelled = assigned(labelled)
+        if labelled.where("label != new_label").isEmpty():
             break
     clusters = labelled.groupBy("user_id", "label").agg(
         F.sum("n_pings").alias("_w"), F.min(F.struct("lat_k", "lon_k")).alias("_lowest"))
-    from pyspark.sql import Window
     order = Window.partitionBy("user_id").orderBy(F.col("_w").desc(), F.col("_lowest"))
     ranks = clusters.select("user_id", "label", (F.row_number().over(order) - 1).alias("_cls"))
     return labelled.join(ranks, ["user_id", "label"]).select(
@@ -190,68 +214,61 @@ def kmeans3_distributed(points: DataFrame, max_rounds: int = 300) -> DataFrame:
 
 # ------------------------------------------------------------------ timings
 
-def _best_two_cuts_small(w: np.ndarray, s: np.ndarray, q: np.ndarray) -> tuple[int, int]:
-    """Exhaustive search of cuts 0 < a < b < m over prefix sums (quadratic)."""
-    m = len(w) - 1
-    a = np.arange(1, m - 1)[:, None]
-    b = np.arange(2, m)[None, :]
-
-    def sse(i, j):
-        ww = w[j] - w[i]
-        ss = s[j] - s[i]
-        return (q[j] - q[i]) - ss * ss / ww
-
-    with np.errstate(divide="ignore", invalid="ignore"):
-        total = sse(0, a) + sse(a, b) + sse(b, m)
-    total = np.where(b > a, total, np.inf)
-    flat = int(np.argmin(total))
-    ai, bi = np.unravel_index(flat, total.shape)
-    return int(a[ai, 0]), int(b[0, bi])
+def best_first_cuts(gain: Callable[[np.ndarray, np.ndarray], np.ndarray], m: int) -> np.ndarray:
+    """For every second cut b, the best value of gain(0, a) + gain(a, b) over first cuts 0 < a < b.
 
-
-def _best_two_cuts_large(w: np.ndarray, s: np.ndarray, q: np.ndarray) -> tuple[int, int]:
-    """Divide and conquer over the monotone optimal first cut (O(m log m))."""
-    m = len(w) - 1
-
-    def sse(i, j):
-        ww = w[j] - w[i]
-        ss = s[j] - s[i]
-        return (q[j] - q[i]) - ss * ss / ww
-
-    best_a = np.zeros(m + 1, dtype=np.int64)
-    best_v = np.full(m + 1, np.inf)
+    The best first cut moves right as b does, so each half of the cuts searches
+    only its side of the middle one's: O(m log m) in all.
+    """
+    best = np.full(m, -np.inf)
     stack = [(2, m - 1, 1, m - 2)]
     while stack:
-        lo, hi, alo, ahi = stack.pop()
-        if lo > hi:
+        low, high, first, last = stack.pop()
+        if low > high:
             continue
-        mid = (lo + hi) // 2
-        cand = np.arange(alo, min(ahi, mid - 1) + 1)
-        vals = sse(0, cand) + sse(cand, mid)
-        k = int(np.argmin(vals))
-        best_a[mid] = cand[k]
-        best_v[mid] = vals[k]
-        stack.append((lo, mid - 1, alo, int(cand[k])))
-        stack.append((mid + 1, hi, int(cand[k]), ahi))
-    bs = np.arange(2, m)
-    totals = best_v[bs] + sse(bs, m)
-    k = int(np.argmin(totals))
-    return int(best_a[bs[k]]), int(bs[k])
+        b = (low + high) // 2
+        a = np.arange(first, min(last, b - 1) + 1)
+        values = gain(0, a) + gain(a, b)
+        k = int(np.argmax(values))
+        best[b] = values[k]
+        stack += [(low, b - 1, first, int(a[k])), (b + 1, high, int(a[k]), last)]
+    return best
 
 
 def three_groups(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Optimal split of sorted distinct values (with repeat weights) into three
-    contiguous groups minimising the total squared deviation from group means.
-    Ties go to the earliest cuts. Returns the group (0, 1, 2) of each value."""
+    """Optimal split of sorted distinct whole values (with repeat weights) into
+    three contiguous groups minimising the total squared deviation from group
+    means. Ties go to the earliest cuts. Returns the group (0, 1, 2) of each value.
+
+    The deviation is least where the sum of squared group sums over group sizes
+    is greatest. All cuts that come close to the greatest sum in floating point
+    are compared as fractions, so rounding decides nothing.
+    """
     m = len(values)
-    x = values.astype(float) - np.average(values, weights=weights)
-    w = np.concatenate([[0.0], np.cumsum(weights.astype(float))])
-    s = np.concatenate([[0.0], np.cumsum(weights * x)])
-    q = np.concatenate([[0.0], np.cumsum(weights * x * x)])
-    a, b = (_best_two_cuts_small if m <= 1500 else _best_two_cuts_large)(w, s, q)
+    weights = weights.astype(np.int64)
+    x = values.astype(np.int64) - int(np.average(values, weights=weights))
+    n = np.concatenate([[0], np.cumsum(weights)])
+    s = np.concatenate([[0], np.cumsum(weights * x)])
+
+    def gain(i, j):
+        total = (s[j] - s[i]).astype(float)
+        return total * total / (n[j] - n[i])
+
+    def exactly(a: int, b: int) -> Fraction:
+        return sum(Fraction(int(s[j] - s[i]) ** 2, int(n[j] - n[i])) for i, j in ((0, a), (a, b), (b, m)))
+
+    second = np.arange(2, m)
+    totals = best_first_cuts(gain, m)[second] + gain(second, m)
+    enough = totals.max() * (1 - 1e-11)
+    best = None
+    for b in second[totals >= enough].tolist():
+        first = np.arange(1, b)
+        for a in first[gain(0, first) + gain(first, b) + gain(b, m) >= enough].tolist():
+            found = (-exactly(a, b), a, b)
+            best = min(best, found) if best else found
     groups = np.zeros(m, dtype=int)
-    groups[a:b] = 1
-    groups[b:] = 2
+    groups[best[1]:best[2]] = 1
+    groups[best[2]:] = 2
     return groups
 
 

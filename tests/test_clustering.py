@@ -1,52 +1,46 @@
 """Per-user solvers against brute-force versions on small inputs."""
 
-import itertools
+import os
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from telemetrix.operators import clustering
+from telemetrix.operators import clustering, enrich
+from telemetrix.sources.tables import distinct_pings, read_pings
 
 
 def brute_three_groups(values, weights):
-    """Enumerate every pair of cuts; ties go to the earliest cuts."""
+    """Every pair of cuts, in fractions; ties go to the earliest cuts."""
+    def deviation(lo, hi):
+        v = [Fraction(int(x)) for x, n in zip(values[lo:hi], weights[lo:hi]) for _ in range(n)]
+        mean = sum(v) / len(v)
+        return sum((x - mean) ** 2 for x in v)
+
     m = len(values)
-    best = None
-    for a in range(1, m - 1):
-        for b in range(a + 1, m):
-            cost = 0.0
-            for lo, hi in ((0, a), (a, b), (b, m)):
-                v = np.repeat(values[lo:hi], weights[lo:hi]).astype(float)
-                cost += float(((v - v.mean()) ** 2).sum())
-            if best is None or cost < best[0] - 1e-9:
-                best = (cost, a, b)
-    groups = np.zeros(m, dtype=int)
-    groups[best[1]:best[2]] = 1
-    groups[best[2]:] = 2
-    return groups
+    _, a, b = min((deviation(0, a) + deviation(a, b) + deviation(b, m), a, b) for a in range(1, m - 1) for b in range(a + 1, m))
+    return [0] * a + [1] * (b - a) + [2] * (m - b)
 
 
 @pytest.mark.parametrize("seed", range(12))
 def test_three_groups_matches_enumeration(seed):
     rng = np.random.default_rng(seed)
-    m = int(rng.integers(3, 25))
+    m = int(rng.integers(3, 20))
     values = np.sort(rng.choice(86400, size=m, replace=False))
     weights = rng.integers(1, 6, size=m)
-    assert list(clustering.three_groups(values, weights)) == list(brute_three_groups(values, weights))
+    assert list(clustering.three_groups(values, weights)) == brute_three_groups(values, weights)
+
+
+@pytest.mark.parametrize("m", [3, 4, 5, 7, 8, 10, 11, 13])
+def test_equal_cuts_take_the_earliest(m):
+    values, weights = np.arange(m) * 60 + 7, np.ones(m, int)  # evenly spaced, so several cuts are equally good
+    assert list(clustering.three_groups(values, weights)) == brute_three_groups(values, weights)
 
 
-@pytest.mark.parametrize("seed", range(4))
-def test_large_search_matches_exhaustive(seed):
-    rng = np.random.default_rng(100 + seed)
-    m = 400
-    values = np.sort(rng.choice(86400, size=m, replace=False)).astype(float)
-    weights = rng.integers(1, 4, size=m).astype(float)
-    x = values - np.average(values, weights=weights)
-    w = np.concatenate([[0.0], np.cumsum(weights)])
-    s = np.concatenate([[0.0], np.cumsum(weights * x)])
-    q = np.concatenate([[0.0], np.cumsum(weights * x * x)])
-    assert clustering._best_two_cuts_large(w, s, q) == clustering._best_two_cuts_small(w, s, q)
+def test_a_full_day_of_seconds():
+    groups = clustering.three_groups(np.arange(86_400), np.full(86_400, 3))
+    assert np.bincount(groups).tolist() == [28_800] * 3
 
 
 def test_two_minutes_more_pings_first_ties_earlier():
@@ -58,42 +52,52 @@ def test_two_minutes_more_pings_first_ties_earlier():
 
 
 def brute_kmeans(points):
-    """Straightforward Lloyd iterations with the same deterministic start."""
-    pts = [tuple(p) for p in points]
+    """Lloyd iterations in fractions with the same deterministic start."""
+    pts = [(Fraction(int(x)), Fraction(int(y))) for x, y in points]
+    square = lambda p, c: (p[0] - c[0]) ** 2 + (p[1] - c[1]) ** 2
     centres = [pts[0]]
     while len(centres) < 3:
-        far = max(range(len(pts)), key=lambda i: (min((pts[i][0] - c[0]) ** 2 + (pts[i][1] - c[1]) ** 2
-                                                      for c in centres), -i))
-        centres.append(pts[far])
+        centres.append(pts[max(range(len(pts)), key=lambda i: (min(square(pts[i], c) for c in centres), -i))])
 
-    def assign(cs):
-        return [min(range(3), key=lambda k: ((p[0] - cs[k][0]) ** 2 + (p[1] - cs[k][1]) ** 2, k)) for p in pts]
-
-    labels = assign(centres)
+    assign = lambda: [min(range(3), key=lambda k: (square(p, centres[k]), k)) for p in pts]
+    labels = assign()
     for _ in range(300):
-        new = []
         for k in range(3):
-            mem = [p for p, lab in zip(pts, labels) if lab == k]
-            new.append((np.mean([p[0] for p in mem]), np.mean([p[1] for p in mem])) if mem else centres[k])
-        new_labels = assign(new)
-        centres = new
-        if new_labels == labels:
+            own = [p for p, label in zip(pts, labels) if label == k]
+            if own:
+                centres[k] = (sum(p[0] for p in own) / len(own), sum(p[1] for p in own) / len(own))
+        before, labels = labels, assign()
+        if labels == before:
             break
-        labels = new_labels
     return labels
 
 
-@pytest.mark.parametrize("seed", range(10))
-def test_kmeans_matches_plain_lloyd(seed):
+@pytest.mark.parametrize("seed", range(40))
+def test_kmeans_matches_fractions(seed):
     rng = np.random.default_rng(seed)
-    n = int(rng.integers(3, 40))
-    keys = sorted(set(itertools.islice(((int(a), int(b)) for a, b in rng.integers(0, 200, size=(200, 2))), n)))
-    points = np.array(keys, dtype=float) / 1000.0
-    if len(points) < 3:
-        return
+    reach = int(rng.choice([4, 8, 200]))  # small reaches give many points halfway between centres
+    points = np.unique(rng.integers(0, reach, size=(int(rng.integers(6, 40)), 2)), axis=0) + [12_900, 77_500]
     assert list(clustering.kmeans3(points)) == brute_kmeans(points)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_classes_of_all_users_match_fractions(spark, data_root, folder):
+    pings = distinct_pings(read_pings(spark, os.path.join(data_root, folder)))
+    users = {}
+    for r in clustering.location_classes(enrich.impute_coordinates(pings)).collect():
+        users.setdefault(r.user_id, []).append((r.lat_k, r.lon_k, r.n_pings, r.location_class))
+    compared = 0
+    for own in users.values():
+        own.sort()
+        if len(own) > 2:
+            labels = brute_kmeans([p[:2] for p in own])
+            clusters = {k: (-sum(p[2] for p, label in zip(own, labels) if label == k), labels.index(k)) for k in set(labels)}
+            names = {k: f"class_{i}" for i, k in enumerate(sorted(clusters, key=clusters.get))}
+            assert [p[3] for p in own] == [names[k] for k in labels]
+            compared += 1
+    assert compared
+
+
 def test_location_classes_small_cases():
     one = pd.DataFrame({"user_id": [7], "lat_k": [1], "lon_k": [2], "n_pings": [5]})
     assert list(clustering.classify_user_points(one)["location_class"]) == ["class_0"]
@@ -116,7 +120,7 @@ def test_distributed_kmeans_matches_in_task(spark):
     rows = []
     for user in range(1, 6):
         n = int(rng.integers(3, 60))
-        keys = {(int(a), int(b)) for a, b in rng.integers(0, 3000, size=(n, 2))}
+        keys = {(int(a), int(b)) for a, b in rng.integers(0, 3000 if user > 2 else 7, size=(n, 2))}
         rows += [(user, a, b, int(rng.integers(1, 5))) for a, b in sorted(keys)]
     points = spark.createDataFrame(rows, "user_id long, lat_k long, lon_k long, n_pings long")
     in_task = {(r.user_id, r.lat_k, r.lon_k): r.location_class
