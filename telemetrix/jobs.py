@@ -20,6 +20,7 @@ from telemetrix.plans import model, targets as tgt
 from telemetrix.schema import DAY_PERIODS
 from telemetrix.session import materialize, new_output_path
 from telemetrix.sources import ping_docs, tables
+from telemetrix.sources.store import VersionedTable
 from telemetrix.streaming import day_periods as stream_periods
 from telemetrix.streaming import sessions as stream_sessions_mod
 
@@ -446,14 +447,24 @@ def select_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _selected(spark, data_dir)
 
 
-def resume_pending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Selected targets that have no feature-history row yet.
+def _kept_table(spark: SparkSession, path: str | None, name: str, first: DataFrame) -> VersionedTable:
+    """The table that earlier runs left at `path`, or a new one that starts with `first`."""
+    table = VersionedTable(spark, path or new_output_path(spark, name))
+    if not table.version():
+        table.replace(first)
+    return table
 
-    Their rows are computed, and the history with them is written as a new table.
+
+def resume_pending(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
+    """Selected targets that have no feature-history row yet; theirs are computed and appended.
+
+    `history` is the folder of the feature history that runs share. Where it is
+    new or not given, the history starts with the `feature_history` table. A
+    run after this one finds only targets pending that have no known device.
     """
-    history = tables.read_feature_history(spark, data_dir)
-    pending = materialize(tgt.resume_pending(_selected(spark, data_dir), history), "pending-targets")
-    materialize(history.unionByName(tgt.history_rows(_pings(spark, data_dir), pending)), "feature-history")
+    table = _kept_table(spark, history, "feature-history", tables.read_feature_history(spark, data_dir))
+    pending = materialize(tgt.resume_pending(_selected(spark, data_dir), table.read()), "pending-targets")
+    table.append(tgt.history_rows(_pings(spark, data_dir), pending))
     return pending
 
 
@@ -526,17 +537,23 @@ def conform_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_features_from_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table computed from raw JSON documents."""
     docs = tables.read_ping_docs(spark, data_dir)
-    pings = ping_docs.as_ping_table(ping_docs.ingest_ping_docs(docs))
+    pings = ping_docs.as_ping_table(ping_docs.latest_documents(docs))
     fr = feat.FeatureFrames(pings=pings, cache=tables.read_address_cache(spark, data_dir),
                             places=tables.read_places(spark, data_dir), persist=True)
     return feat.user_features(fr, _selected(spark, data_dir))
 
 
-def user_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features recomputed for targets with pings newer than their last run, merged into the earlier rows."""
-    return materialize(feat.incremental_update(
+def user_features_incremental(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
+    """The feature table, with the rows of targets that have newer pings computed anew.
+
+    `features` is the folder of the feature table that runs share. Where it is
+    new or not given, the table starts with `feature_table`.
+    """
+    table = _kept_table(spark, features, "feature-table", tables.read_table(spark, data_dir, "feature_table"))
+    table.replace(feat.incremental_update(
         _pings(spark, data_dir), tables.read_address_cache(spark, data_dir), tables.read_places(spark, data_dir),
-        _selected(spark, data_dir), tables.read_feature_history(spark, data_dir)), "feature-table")
+        _selected(spark, data_dir), table.read()))
+    return table.read()
 
 
 # ------------------------------------------------------------ streaming

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetrix.operators import address, clustering, enrich, graph, locations, peers, profiles, rollups, sessions
-from telemetrix.plans.targets import feature_history_latest, utc_now
 from telemetrix.schema import (BRAND_BUCKETS, CARRIER_BUCKETS, DAY_PERIODS, FEATURE_COLUMNS, NULLABLE_FEATURES,
                                PAGES, feature_type)
 from telemetrix.session import materialize
@@ -216,28 +215,34 @@ def pings_behind(pings: DataFrame, users: DataFrame) -> DataFrame:
             .where("by_user or by_device").select(pings.columns))
 
 
-def due_users(pings: DataFrame, selected: DataFrame, latest: DataFrame) -> DataFrame:
-    """Selected users without a row in `latest`, or with a ping on them or their devices that arrived after it."""
+def due_users(pings: DataFrame, selected: DataFrame, table: DataFrame) -> DataFrame:
+    """Selected users whose row in `table` is missing or older than a ping on them or their devices.
+
+    Users without a known device get no features and are never due.
+    """
     by_pair = materialize(pings.groupBy("user_id", "device").agg(F.max("createdAt").alias("arrival")))
     by_device = by_pair.where("device is not null").groupBy("device").agg(F.max("arrival").alias("arrival"))
-    shared = by_pair.where("user_id is not null").select("user_id", "device").join(by_device, "device")
-    arrivals = by_pair.where("user_id is not null").select("user_id", "arrival").unionByName(
-        shared.select("user_id", "arrival")).groupBy("user_id").agg(F.max("arrival").alias("arrival"))
-    return (selected.join(latest.select("user_id", "computed_at"), "user_id", "left").join(arrivals, "user_id", "left")
+    used = by_pair.where("user_id is not null")
+    shared = used.select("user_id", "device").join(by_device, "device").groupBy("user_id").agg(F.max("arrival").alias("shared"))
+    arrivals = used.groupBy("user_id").agg(F.max("arrival").alias("own")).join(shared, "user_id").select(
+        "user_id", F.greatest("own", "shared").alias("arrival"))
+    return (selected.join(arrivals, "user_id").join(table.select("user_id", "computed_at"), "user_id", "left")
             .where("computed_at is null or arrival > computed_at").select("user_id"))
 
 
 def incremental_update(pings: DataFrame, cache: DataFrame, places: DataFrame, selected: DataFrame,
-                       history: DataFrame, version: str = "v3") -> DataFrame:
-    """The feature table after recomputing only users with new or late pings.
+                       table: DataFrame) -> DataFrame:
+    """`table` brought up to date: due users get a new row, everyone else keeps theirs.
 
-    Due users get a new row with the time of the run; everyone else keeps the
-    latest row of `history`, with the features that it records. What is due
-    follows from the inputs alone, so a rerun after a stop does the same work.
+    `table` has one row per user: `user_id`, `computed_at` (the time up to
+    which stored pings are counted) and the features. What is due follows from
+    the inputs alone, so a rerun after a stop does the same work, and a run on
+    the result without new pings finds nobody due.
     """
-    latest = feature_history_latest(history).withColumnRenamed("total_entries", "Total_Entries")
-    due = materialize(due_users(pings, selected, latest), "due-users")
+    due = materialize(due_users(pings, selected, table), "due-users")
+    counted = pings.agg(F.max("createdAt")).first()[0]
     frames = FeatureFrames(pings=pings_behind(pings, due), cache=cache, places=places)
-    fresh = materialize(user_features(frames, due).withColumns(
-        {"computed_at": utc_now(), "feature_version": F.lit(version)}), "new-features")
-    return fresh.unionByName(latest.join(fresh.select("user_id"), "user_id", "left_anti"), allowMissingColumns=True)
+    fresh = materialize(user_features(frames, due).withColumn(
+        "computed_at", F.lit(counted).cast("timestamp_ntz")), "new-features")
+    columns = ["user_id", "computed_at", *FEATURE_COLUMNS]
+    return fresh.select(columns).unionByName(table.select(columns).join(fresh.select("user_id"), "user_id", "left_anti"))

@@ -1,4 +1,4 @@
-"""Only users with new pings are recomputed, with the values of a full run."""
+"""Only users with new pings are recomputed, with the values of a full run, in tables that runs share."""
 
 import os
 
@@ -7,32 +7,73 @@ from pyspark.sql import functions as F
 
 from telemetrix import jobs
 from telemetrix.plans import features
-from telemetrix.plans.targets import select_targets
+from telemetrix.plans.targets import select_targets, targets_without_devices
 from telemetrix.schema import FEATURE_COLUMNS, feature_type
 from telemetrix.sources import tables
+from telemetrix.sources.store import VersionedTable
 
 
-def test_recomputes_due_users_as_a_full_run_does(spark, data_root):
-    folder = os.path.join(data_root, "sf0.001")
+def as_rows(df):
+    return {r.user_id: r.asDict() for r in df.collect()}
+
+
+def test_recomputes_due_users_as_a_full_run_does(spark, data_root, tmp_path):
+    folder, shared = os.path.join(data_root, "sf0.001"), str(tmp_path / "features")
     full = jobs.user_features(spark, folder)
     assert dict(full.dtypes) == {"user_id": "bigint"} | {c: feature_type(c) for c in FEATURE_COLUMNS}
-    full = {r.user_id: r.asDict() for r in full.collect()}
+    full = as_rows(full)
     settled = sorted(full)[::2]
-    # Made-up history: every other user was computed after the last ping arrived.
-    history = spark.createDataFrame([(u, "v1", 7, 1, None) for u in settled],
-                                    "user_id long, feature_version string, total_entries long, associated_devices long, disk_pct double"
-                                    ).withColumn("computed_at", F.lit("2999-01-01").cast("timestamp_ntz"))
-    pings = tables.distinct_pings(tables.read_pings(spark, folder))
-    merged = {r.user_id: r.asDict() for r in features.incremental_update(
-        pings, tables.read_address_cache(spark, folder), tables.read_places(spark, folder),
-        select_targets(tables.read_targets(spark, folder)), history).collect()}
+    # Made-up table: every other user was computed after the last ping arrived.
+    first = features.conform_features(spark.createDataFrame([(u,) for u in settled], "user_id long")).withColumn(
+        "computed_at", F.lit("2999-01-01").cast("timestamp_ntz"))
+    VersionedTable(spark, shared).replace(first.select("user_id", "computed_at", *FEATURE_COLUMNS))
+    merged = as_rows(jobs.user_features_incremental(spark, folder, shared))
     assert set(merged) == set(full)
     for user, row in merged.items():
         if user in settled:
-            assert (row["Total_Entries"], row["feature_version"]) == (7, "v1")
+            assert (row["Total_Entries"], row["computed_at"].year) == (0, 2999)
         else:
             assert {c: row[c] for c in FEATURE_COLUMNS} == pytest.approx({c: full[user][c] for c in FEATURE_COLUMNS})
 
+    pings = tables.distinct_pings(tables.read_pings(spark, folder))
+    selected = select_targets(tables.read_targets(spark, folder))
+    assert features.due_users(pings, selected, VersionedTable(spark, shared).read()).count() == 0
+    late = pings.where(F.col("user_id") == settled[0]).limit(1).withColumns(
+        {"_id": F.lit("late"), "createdAt": F.lit("2999-02-01").cast("timestamp_ntz")})
+    due = features.due_users(pings.unionByName(late), selected, VersionedTable(spark, shared).read()).collect()
+    assert settled[0] in [r.user_id for r in due]
+
+
+def test_runs_share_the_feature_history(spark, data_root, tmp_path):
+    folder, shared = os.path.join(data_root, "sf0.01"), str(tmp_path / "history")
+    known = tables.read_feature_history(spark, folder)
+    pending = {r.user_id for r in jobs.resume_pending(spark, folder, shared).collect()}
+    selected = select_targets(tables.read_targets(spark, folder))
+    without = {r.user_id for r in targets_without_devices(selected, tables.read_pings(spark, folder)).collect()}
+    assert pending and pending == {r.user_id for r in selected.join(known, "user_id", "left_anti").collect()}
+    assert VersionedTable(spark, shared).read().count() == known.count() + len(pending - without)
+    assert {r.user_id for r in jobs.resume_pending(spark, folder, shared).collect()} == pending & without
+
+
+def test_table_versions(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    with pytest.raises(ValueError):
+        table.read()
+    assert table.append(spark.range(3)) == 1 and table.append(spark.range(3, 5).selectExpr("'x' as other", "id")) == 2
+    assert table.replace(table.read().where("id > 1")) == 3
+    assert [sorted(r.id for r in table.read(v).collect()) for v in (1, 2, None)] == [[0, 1, 2], [0, 1, 2, 3, 4], [2, 3, 4]]
+
+
+def test_a_stop_or_a_second_writer_changes_nothing(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.replace(spark.range(3))
+    with pytest.raises(Exception, match="stop"):
+        table.append(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("stop"))).alias("id")))
+    assert (table.version(), table.read().count()) == (1, 3)
+    with pytest.raises(Exception, match="(?i)exist"):
+        table._commit(0, spark.range(7), [])  # as by a run that began before the first version
+    assert (table.version(), table.read().count()) == (1, 3)
+
 
 def test_absent_features_are_zero_and_typed(spark):
     out = features.conform_features(spark.range(2).withColumnRenamed("id", "user_id"))
