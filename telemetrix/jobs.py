@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from telemetrix.functions import geo
 from telemetrix.operators import (address, approx, clustering, enrich, graph, handovers, locations, peers, profiles,
-                                  quality)
+                                  quality, rollups)
 from telemetrix.operators import sessions as sess
 from telemetrix.plans import applications
 from telemetrix.plans import features as feat
@@ -39,13 +39,9 @@ def _devices(pings: DataFrame) -> DataFrame:
     return pings.where(F.col("device").isNotNull()).select("device").distinct()
 
 
-def _frames(spark: SparkSession, data_dir: str, persist: bool = True,
-            radius: float = feat.DEFAULT_RADIUS) -> feat.FeatureFrames:
-    return feat.FeatureFrames(
-        pings=_pings(spark, data_dir),
-        cache=tables.read_address_cache(spark, data_dir),
-        places=tables.read_places(spark, data_dir),
-        radius=radius, persist=persist)
+def _frames(spark: SparkSession, data_dir: str, parts: set[str] = frozenset(), also: tuple[str, ...] = ()) -> feat.FeatureFrames:
+    """The tables behind some features: those that read the given parts of `enrich` and ping columns."""
+    return feat.FeatureFrames(pings=_pings(spark, data_dir), parts=frozenset(parts), also=also)
 
 
 def _selected(spark: SparkSession, data_dir: str, excluded=(1,)) -> DataFrame:
@@ -167,8 +163,7 @@ def carrier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_carrier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 presence of each carrier bucket per device, and distinct buckets."""
-    df = enrich.with_carrier_bucket(_pings(spark, data_dir))
-    return _device_agg(df, profiles.carrier_flags(lambda c: f"device_carriers_{c}", "device_total_carriers"))
+    return _device_agg(enrich.with_known_carrier(tables.read_pings(spark, data_dir)), profiles.device_carrier_flags())
 
 
 def page_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,26 +232,27 @@ def modal_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.modal_location(_pings(spark, data_dir)).select("user_id", "latitude", "longitude", "n_pings")
 
 
+def _places(pings: DataFrame, key: str) -> DataFrame:
+    return locations.places_of(locations.place_counts(pings, *{key: None, "device": None}), key)
+
+
 def distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct 3-decimal places per user (0 when none)."""
-    p = enrich.with_coordinate_fill(_pings(spark, data_dir))
-    pts = locations.distinct_points(p.where("located"), "user_id")
-    counts = locations.point_counts(pts, "user_id", "user_different_locations_visited")
+    p = _pings(spark, data_dir)
+    counts = locations.point_counts(_places(p, "user_id"), "user_id", "user_different_locations_visited")
     return _users(p).join(counts, "user_id", "left").fillna(0, subset=["user_different_locations_visited"])
 
 
 def device_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct 3-decimal places per device (0 when none)."""
-    p = enrich.with_coordinate_fill(_pings(spark, data_dir))
-    pts = locations.distinct_points(p.where("located"), "device")
-    counts = locations.point_counts(pts, "device", "device_different_locations_visited")
+    p = _pings(spark, data_dir)
+    counts = locations.point_counts(_places(p, "device"), "device", "device_different_locations_visited")
     return _devices(p).join(counts, "device", "left").fillna(0, subset=["device_different_locations_visited"])
 
 
 def _movement(spark, data_dir, key, prefix):
-    p = enrich.with_coordinate_fill(_pings(spark, data_dir))
-    pts = locations.distinct_points(p.where("located"), key)
-    spread = locations.pairwise_spread(pts, key, prefix)
+    p = _pings(spark, data_dir)
+    spread = locations.pairwise_spread(materialize(_places(p, key), "places"), key, prefix)
     keys = _users(p) if key == "user_id" else _devices(p)
     cols = [f"{prefix}_{s}_Movement" for s in ("Max", "Average", "Total")]
     return keys.join(spread, key, "left").fillna(0.0, subset=cols).select(key, *cols)
@@ -318,8 +314,8 @@ def modal_address_flags(spark: SparkSession, data_dir: str, radius: float = feat
 
 def location_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three location classes per user, numbered by pings held."""
-    located = enrich.impute_coordinates(_pings(spark, data_dir))
-    return clustering.location_classes(located).select(
+    points = materialize(_places(_pings(spark, data_dir), "user_id"), "places")
+    return clustering.classify_points(points).select(
         "user_id", geo.from_grid3(F.col("lat_k")).alias("latitude"),
         geo.from_grid3(F.col("lon_k")).alias("longitude"), "location_class", "n_pings")
 
@@ -331,86 +327,69 @@ def timing_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of located pings, split on a 30-minute gap or a class change."""
-    fr = _frames(spark, data_dir)
-    return fr.sessions.select("user_id", "session_no", "location_class", "session_start", "session_end",
-                              "n_pings", "time_spent")
+    return _frames(spark, data_dir, {"coordinates"}).sessions.select(
+        "user_id", "session_no", "location_class", "session_start", "session_end", "n_pings", "time_spent")
 
 
 def dwell_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median distinct session length per location class."""
-    return sess.dwell_by_location(_frames(spark, data_dir).sessions)
-
-
-def _located_classed(fr: feat.FeatureFrames) -> DataFrame:
-    return fr.classed.where(F.col("location_class").isNotNull())
+    return sess.dwell_by_location(_frames(spark, data_dir, {"coordinates"}).sessions)
 
 
 def battery_by_location_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median battery per (location class, timing class)."""
-    fr = _frames(spark, data_dir)
-    return _located_classed(fr).groupBy("user_id").agg(*sess.battery_by_location_timing_aggs())
+    fr = _frames(spark, data_dir, {"coordinates", "time"}, ("battery",))
+    classed = fr.with_timing_class(fr.with_location_class(fr.enriched, "inner"))
+    return classed.groupBy("user_id").agg(*sess.battery_by_location_timing_aggs())
 
 
 def sensors_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median battery, speed and altitude per location class."""
-    fr = _frames(spark, data_dir)
-    return _located_classed(fr).groupBy("user_id").agg(*sess.sensors_by_class_aggs("location_class", "location"))
+    fr = _frames(spark, data_dir, {"coordinates", "sensors"}, ("battery",))
+    return fr.with_location_class(fr.enriched, "inner").groupBy("user_id").agg(
+        *sess.sensors_by_class_aggs("location_class", "location"))
 
 
 def entries_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Located pings per location class."""
-    fr = _frames(spark, data_dir)
-    return _located_classed(fr).groupBy("user_id").agg(*sess.entries_by_class_aggs("location_class", "location"))
+    classes = _frames(spark, data_dir, {"coordinates"}).location_classes
+    return classes.groupBy("user_id").agg(*sess.entries_of_classes("location_class", "location"))
 
 
 def sensors_by_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median battery, speed and altitude per timing class."""
-    fr = _frames(spark, data_dir)
-    return fr.classed.groupBy("user_id").agg(*sess.sensors_by_class_aggs("timing_class", "timing"))
+    fr = _frames(spark, data_dir, {"time", "sensors"}, ("battery",))
+    return fr.with_timing_class(fr.enriched).groupBy("user_id").agg(*sess.sensors_by_class_aggs("timing_class", "timing"))
 
 
 def entries_by_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pings per timing class."""
-    fr = _frames(spark, data_dir)
-    return fr.classed.groupBy("user_id").agg(*sess.entries_by_class_aggs("timing_class", "timing"))
+    return _frames(spark, data_dir, {"time"}).timing_classes.groupBy("user_id").agg(
+        *sess.entries_of_classes("timing_class", "timing"))
 
 
 # ------------------------------------------------------------ roll-ups
 
-def rollup_associated_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users per device, summed over each user's pings."""
-    p = _pings(spark, data_dir)
-    edges = graph.user_device_edges(p)
-    n_users = edges.groupBy("device").agg(F.count(F.lit(1)).alias("n_users"))
-    rolled = edges.join(n_users, "device").groupBy("user_id").agg(
-        F.sum(F.col("n_pings") * F.col("n_users")).cast("long").alias("associated_users"))
-    return _users(p).join(rolled, "user_id", "left").fillna(0, subset=["associated_users"])
+def _rolled(fr: feat.FeatureFrames, rolled: DataFrame, columns: list[str]) -> DataFrame:
+    return rollups.with_users(_users(fr.base), rolled.select("user_id", *columns), columns)
 
 
-def _rollup_from_frames(spark, data_dir, prefix_cols):
+def rollup_associated_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per device, summed over each user's pings."""
     fr = _frames(spark, data_dir)
-    rolled = fr.device_rollups()
-    return _users(fr.pings).join(rolled.select("user_id", *prefix_cols), "user_id", "left").fillna(
-        0, subset=prefix_cols)
+    return _rolled(fr, fr.sharing(), ["associated_users"])
 
 
 def rollup_device_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device location, brand, carrier and page profiles rolled up per user."""
-    cols = [c for c in feat.FEATURE_COLUMNS if c.startswith("associated_device_")]
-    return _rollup_from_frames(spark, data_dir, cols)
+    fr = _frames(spark, data_dir, {"coordinates", "brand", "carrier", "page", "time"})
+    return _rolled(fr, fr.rolled_device_profiles(), [c for c in feat.FEATURE_COLUMNS if c.startswith("associated_device_")])
 
 
 def rollup_device_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest movement of any device a user used."""
-    cols = [f"Associated_Device_{s}_Movement" for s in ("Max", "Average", "Total")]
-    p = _pings(spark, data_dir)
-    located = enrich.with_coordinate_fill(p).where("located")
-    pts = locations.distinct_points(located, "device")
-    move = locations.pairwise_spread(pts, "device", "Device")
-    edges = graph.user_device_edges(p)
-    rolled = edges.select("user_id", "device").join(move, "device").groupBy("user_id").agg(*[
-        F.max(f"Device_{s}_Movement").alias(f"Associated_Device_{s}_Movement") for s in ("Max", "Average", "Total")])
-    return _users(p).join(rolled, "user_id", "left").fillna(0.0, subset=cols)
+    fr = _frames(spark, data_dir, {"coordinates"})
+    return _rolled(fr, fr.rolled_device_movement(), [f"Associated_Device_{s}_Movement" for s in ("Max", "Average", "Total")])
 
 
 def rollup_device_day_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -517,7 +496,8 @@ def doc_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table: user_id plus 153 features for every selected target."""
-    fr = _frames(spark, data_dir, persist=True)
+    fr = feat.FeatureFrames(pings=_pings(spark, data_dir), cache=tables.read_address_cache(spark, data_dir),
+                            places=tables.read_places(spark, data_dir))
     return materialize(feat.user_features(fr, _selected(spark, data_dir)), "feature-table")
 
 
@@ -539,7 +519,7 @@ def user_features_from_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = tables.read_ping_docs(spark, data_dir)
     pings = ping_docs.as_ping_table(ping_docs.latest_documents(docs))
     fr = feat.FeatureFrames(pings=pings, cache=tables.read_address_cache(spark, data_dir),
-                            places=tables.read_places(spark, data_dir), persist=True)
+                            places=tables.read_places(spark, data_dir))
     return feat.user_features(fr, _selected(spark, data_dir))
 
 
@@ -577,7 +557,8 @@ def approx_user_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct 3-decimal places per device."""
-    return approx.distinct_points(enrich.with_coordinate_fill(_pings(spark, data_dir)))
+    pings = _pings(spark, data_dir)
+    return approx.distinct_points(pings, _places(pings, "device"))
 
 
 def approx_battery_median_by_period(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,11 +20,11 @@ def user_device_counts(pings: DataFrame) -> DataFrame:
             .agg(F.approx_count_distinct("device", DISTINCT_RSD).alias("approx_devices")))
 
 
-def distinct_points(located_or_not: DataFrame) -> DataFrame:
-    """Per device, estimated distinct 3-decimal points among located rows."""
-    point = F.when(F.col("located"), F.struct("lat_k", "lon_k"))
-    return (located_or_not.where(F.col("device").isNotNull()).groupBy("device")
-            .agg(F.approx_count_distinct(point, DISTINCT_RSD).alias("approx_points")))
+def distinct_points(pings: DataFrame, places: DataFrame) -> DataFrame:
+    """Per device, estimated distinct 3-decimal points; `places` as `place_counts` returns them."""
+    points = places.groupBy("device").agg(F.approx_count_distinct(F.struct("lat_k", "lon_k"), DISTINCT_RSD).alias("approx_points"))
+    devices = pings.where(F.col("device").isNotNull()).select("device").distinct()
+    return devices.join(points, "device", "left").fillna(0, ["approx_points"])
 
 
 def battery_median_by_period(pings: DataFrame) -> DataFrame:

@@ -128,19 +128,8 @@ def classify_user_points(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out)
 
 
-def location_classes(located: DataFrame, max_points_in_task: int = 1_000_000) -> DataFrame:
-    """Location class of each distinct point of each user.
-
-    `located`: located pings with non-null `user_id` and grid keys. Returns
-    (user_id, lat_k, lon_k, location_class, n_pings).
-    """
-    points = (located.where(F.col("user_id").isNotNull())
-              .groupBy("user_id", "lat_k", "lon_k").agg(F.count(F.lit(1)).alias("n_pings")))
-    return classify_points(points, max_points_in_task)
-
-
 def classify_points(points: DataFrame, max_points_in_task: int = 1_000_000) -> DataFrame:
-    """(user_id, lat_k, lon_k, n_pings) -> location class per point.
+    """Location class of each distinct point (user_id, lat_k, lon_k, n_pings) of each user.
 
     Users with at most `max_points_in_task` distinct points are fitted in one
     Python task each; larger users run the same algorithm as distributed

@@ -9,6 +9,8 @@ demo handset) across tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,6 +115,12 @@ def finish_carrier(df: DataFrame) -> DataFrame:
             .drop("dev_carrier", "_carrier_letters"))
 
 
+def with_known_carrier(df: DataFrame) -> DataFrame:
+    """`known_carrier`: the bucket of the carrier as sent; null where none is."""
+    sent = non_blank(F.col("carrier"))
+    return df.withColumn("known_carrier", F.when(sent.isNotNull(), text.carrier_bucket(sent)))
+
+
 def with_brand_bucket(df: DataFrame) -> DataFrame:
     return df.withColumn("brand_bucket", text.brand_bucket(F.col("brand")))
 
@@ -143,32 +151,53 @@ def finish_language(df: DataFrame) -> DataFrame:
     return df.withColumn("language", text.locale_language(filled)).drop("usr_locale")
 
 
-def enrich(pings: DataFrame) -> DataFrame:
-    """All per-ping derivations used by the feature table, with one join per key.
+#: What `enrich` can add, with the ping columns and the device statistics each part reads.
+PARTS = {
+    "time": ({"updatedAt"}, set()),
+    "page": ({"url"}, set()),
+    "brand": ({"brand"}, set()),
+    "carrier": ({"carrier"}, {"dev_carrier"}),
+    "os": ({"os_version"}, {"dev_os"}),
+    "language": ({"preferred_locale"}, set()),
+    "sensors": ({"speed", "altitude"}, SENSOR_DEVICE),
+    "coordinates": ({"latitude", "longitude"}, COORD_DEVICE),
+    "build": ({"build"}, {"dev_build"}),
+}
+ALL_PARTS = frozenset(PARTS)
+
+
+def columns_for(parts: Iterable[str]) -> set[str]:
+    """The ping columns that the given parts of `enrich` read."""
+    return {"_id", "user_id", "device", "updatedAt"}.union(*(PARTS[p][0] for p in parts))
+
+
+def enrich(pings: DataFrame, parts: Iterable[str] = ALL_PARTS) -> DataFrame:
+    """Distinct canonical pings with the given parts: time parts, page, brand and
+    carrier buckets, OS version number, language, filled speed and altitude,
+    filled coordinates, and the device build median.
 
-    Input: distinct canonical pings. Adds time parts, page, brand and carrier
-    buckets, OS version number, language, filled speed and altitude, filled
-    coordinates, and the device build median.
+    At most one join per key, and none for parts that need no statistics.
     """
-    dev = attach_key_values(pings, "device", device_fill_exprs({
-        "dev_speed", "dev_altitude", "dev_lat_k", "dev_lon_k", "dev_carrier", "dev_os", "dev_build"}))
-    dev = dev.withColumns({
-        "speed_dev": F.coalesce("speed", "dev_speed"),
-        "altitude_dev": F.coalesce("altitude", "dev_altitude"),
-    })
-    usr = attach_key_values(dev, "user_id", {
-        "usr_speed": F.avg("speed_dev"),
-        "usr_altitude": F.avg("altitude_dev"),
-        "usr_locale": mode_of(non_blank(F.col("preferred_locale"))),
-    })
-    df = usr.withColumns({
-        "speed_filled": F.coalesce("speed_dev", "usr_speed", F.lit(0.0)),
-        "altitude_filled": F.coalesce("altitude_dev", "usr_altitude", F.lit(0.0)),
-        "device_build": F.col("dev_build"),
-    }).drop("dev_speed", "dev_altitude", "speed_dev", "altitude_dev", "usr_speed", "usr_altitude", "dev_build")
-    df = finish_coordinate_fill(df)
-    df = finish_carrier(df)
-    df = finish_os(df)
-    df = finish_language(df)
-    df = with_brand_bucket(with_page(with_time_parts(df)))
+    parts = set(parts)
+    device = set().union(*(PARTS[p][1] for p in parts))
+    df = attach_key_values(pings, "device", device_fill_exprs(device)) if device else pings
+    by_user = {}
+    if "sensors" in parts:
+        df = df.withColumns({c: F.coalesce(c.removesuffix("_dev"), "dev_" + c.removesuffix("_dev")) for c in ("speed_dev", "altitude_dev")})
+        by_user |= {"usr_speed": F.avg("speed_dev"), "usr_altitude": F.avg("altitude_dev")}
+    if "language" in parts:
+        by_user["usr_locale"] = mode_of(non_blank(F.col("preferred_locale")))
+    if by_user:
+        df = attach_key_values(df, "user_id", by_user)
+    if "sensors" in parts:
+        df = df.withColumns({
+            "speed_filled": F.coalesce("speed_dev", "usr_speed", F.lit(0.0)),
+            "altitude_filled": F.coalesce("altitude_dev", "usr_altitude", F.lit(0.0)),
+        }).drop("dev_speed", "dev_altitude", "speed_dev", "altitude_dev", "usr_speed", "usr_altitude")
+    if "build" in parts:
+        df = df.withColumnRenamed("dev_build", "device_build")
+    for part, finish in (("coordinates", finish_coordinate_fill), ("carrier", finish_carrier), ("os", finish_os),
+                         ("language", finish_language), ("brand", with_brand_bucket), ("page", with_page), ("time", with_time_parts)):
+        if part in parts:
+            df = finish(df)
     return df

@@ -38,6 +38,19 @@ def carrier_flags(flag_name, total_name: str) -> list[Column]:
     return flags + [total.cast("long").alias(total_name)]
 
 
+def device_carrier_flags() -> list[Column]:
+    """0/1 presence of each carrier bucket per device, from `known_carrier`.
+
+    A ping without a carrier takes the device's most frequent one, which is
+    among those present anyway; only a device that never names a carrier
+    counts as Other for it. So no ping needs the device's statistics.
+    """
+    flags = {c: _flag(F.col("known_carrier") == c) for c in CARRIER_BUCKETS}
+    flags["Other"] = F.greatest(flags["Other"], (F.count("known_carrier") == 0).cast("int"))
+    total = sum(flags.values(), F.lit(0)).cast("long")
+    return [flag.alias(f"device_carriers_{c}") for c, flag in flags.items()] + [total.alias("device_total_carriers")]
+
+
 def page_counts(prefix: str, total_name: str) -> list[Column]:
     cols = [F.count_if(F.col("page") == u).alias(f"{prefix}_{u}") for u in PAGES]
     return cols + [F.count(F.lit(1)).alias(total_name)]
@@ -128,6 +141,6 @@ def device_profile_aggs() -> list[Column]:
     return (
         period_counts("Device")
         + brand_flags(lambda b: f"device_brand_{b}_count", "device_total_brands")
-        + carrier_flags(lambda c: f"device_carriers_{c}", "device_total_carriers")
+        + device_carrier_flags()
         + page_counts("device_page_visit", "device_total_page_visits")
     )

@@ -100,3 +100,9 @@ def sensors_by_class_aggs(class_col: str, label: str) -> list[Column]:
 
 def entries_by_class_aggs(class_col: str, label: str) -> list[Column]:
     return [F.count_if(F.col(class_col) == f"class_{k}").alias(f"entries_{label}_class_{k}") for k in CLASSES]
+
+
+def entries_of_classes(class_col: str, label: str) -> list[Column]:
+    """The same from a table of classed places or times with their `n_pings`."""
+    return [F.sum(F.when(F.col(class_col) == f"class_{k}", F.col("n_pings")).otherwise(0)).alias(f"entries_{label}_class_{k}")
+            for k in CLASSES]

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetrix.operators import address, clustering, enrich, graph, locations, peers, profiles, rollups, sessions
-from telemetrix.schema import (BRAND_BUCKETS, CARRIER_BUCKETS, DAY_PERIODS, FEATURE_COLUMNS, NULLABLE_FEATURES,
-                               PAGES, feature_type)
+from telemetrix.schema import (BRAND_BUCKETS, CARRIER_BUCKETS, DAY_PERIODS, FEATURE_COLUMNS, MOVEMENT_STATS,
+                               NULLABLE_FEATURES, PAGES, PING_COLUMNS, feature_type)
 from telemetrix.session import materialize
 
 DEFAULT_RADIUS = 0.02
@@ -25,83 +25,80 @@ DEFAULT_RADIUS = 0.02
 
 @dataclass
 class FeatureFrames:
-    """Intermediate tables of one feature run, built lazily and shared."""
+    """Intermediate tables of one run, each built when a feature first asks for it.
+
+    `parts` are the per-ping derivations (see `enrich.PARTS`) that the run's
+    features need, and `also` the ping columns they read as sent; nothing else
+    is read or computed.
+    """
 
     pings: DataFrame                      # distinct canonical pings
     cache: DataFrame | None = None
     places: DataFrame | None = None
     radius: float = DEFAULT_RADIUS
-    persist: bool = True
+    parts: frozenset[str] = enrich.ALL_PARTS
+    also: tuple[str, ...] = tuple(PING_COLUMNS)
     _memo: dict = field(default_factory=dict)
 
     def _get(self, name, build, keep: bool = False):
-        """Build a frame once. `keep` frames feed several later branches; with
-        `persist` they are checkpointed so each is computed exactly once."""
+        """Build a frame once. `keep` frames feed several later branches and are
+        written, so that each is computed exactly once."""
         if name not in self._memo:
             df = build()
-            self._memo[name] = materialize(df) if (keep and self.persist) else df
+            self._memo[name] = materialize(df, name) if keep else df
         return self._memo[name]
 
     @property
     def base(self) -> DataFrame:
-        """The distinct pings, computed once; every branch of the plan reads them."""
-        return self._get("base", lambda: self.pings, keep=True)
+        """The distinct pings with the columns the run reads; every branch of the plan starts here."""
+        wanted = enrich.columns_for(self.parts).union(self.also)
+        return self._get("base", lambda: self.pings.select([c for c in self.pings.columns if c in wanted]), keep=True)
 
     @property
     def enriched(self) -> DataFrame:
-        return self._get("enriched", lambda: enrich.enrich(self.base), keep=True)
+        """Pings with the parts asked for, without the texts behind them."""
+        def build():
+            texts = ["url", "brand", "carrier", "os_version", "preferred_locale", "platform", "lat3", "lon3"]
+            return enrich.enrich(self.base, self.parts).drop(*texts)
+        return self._get("enriched", build, keep=self.parts == enrich.ALL_PARTS)
 
     @property
     def edges(self) -> DataFrame:
-        return self._get("edges", lambda: graph.user_device_edges(self.enriched), keep=True)
-
-    @property
-    def located(self) -> DataFrame:
-        return self.enriched.where("located")
+        return self._get("edges", lambda: graph.user_device_edges(self.base), keep=True)
 
     @property
     def user_points(self) -> DataFrame:
-        return self._get("user_points", lambda: locations.distinct_points(self.located, "user_id"))
+        return self._get("user_points", lambda: locations.places_of(
+            locations.place_counts(self.base, "user_id", "device"), "user_id"), keep=True)
 
     @property
     def device_points(self) -> DataFrame:
-        return self._get("device_points", lambda: locations.distinct_points(self.located, "device"))
+        return self._get("device_points", lambda: locations.places_of(
+            locations.place_counts(self.base, "device"), "device"), keep=True)
 
     @property
     def location_classes(self) -> DataFrame:
-        def build():
-            return clustering.classify_points(self.user_points)
-        return self._get("location_classes", build, keep=True)
+        return self._get("location_classes", lambda: clustering.classify_points(self.user_points), keep=True)
 
     @property
     def timing_classes(self) -> DataFrame:
-        return self._get("timing_classes", lambda: clustering.timing_classes(self.enriched), keep=True)
+        return self._get("timing_classes", lambda: clustering.timing_classes(enrich.with_time_parts(self.base)), keep=True)
 
-    @property
-    def classed(self) -> DataFrame:
-        """User pings with their location class (NULL when unlocated) and timing class."""
-        def build():
-            loc = self.location_classes.select("user_id", "lat_k", "lon_k", "location_class")
-            tim = self.timing_classes.select("user_id", "second_of_day", "timing_class")
-            df = (self.enriched.where(F.col("user_id").isNotNull())
-                  .join(loc, ["user_id", "lat_k", "lon_k"], "left")
-                  .join(tim, ["user_id", "second_of_day"], "left"))
-            return df
-        return self._get("classed", build)
+    def with_location_class(self, pings: DataFrame, how: str = "left") -> DataFrame:
+        """User pings with the class of their place; `how="inner"` keeps only those with a place."""
+        classes = self.location_classes.select("user_id", "lat_k", "lon_k", "location_class")
+        return pings.where(F.col("user_id").isNotNull()).join(classes, ["user_id", "lat_k", "lon_k"], how)
 
-    @property
-    def located_classed(self) -> DataFrame:
-        """Located user pings with their location class."""
-        loc = self.location_classes.select("user_id", "lat_k", "lon_k", "location_class")
-        return self.located.where(F.col("user_id").isNotNull()).join(loc, ["user_id", "lat_k", "lon_k"])
+    def with_timing_class(self, pings: DataFrame) -> DataFrame:
+        """User pings with the class of their time of day."""
+        return pings.join(self.timing_classes.select("user_id", "second_of_day", "timing_class"), ["user_id", "second_of_day"])
 
     @property
     def sessions(self) -> DataFrame:
         def build():
-            rows = self.located_classed
-            numbered = sessions.sessionize(rows.select("user_id", "_id", "updatedAt", "location_class"))
-            return sessions.session_table(numbered)
-        return self._get("sessions", build, keep=True)
+            rows = self.with_location_class(self.enriched, "inner")
+            return sessions.session_table(sessions.sessionize(rows.select("user_id", "_id", "updatedAt", "location_class")))
+        return self._get("sessions", build)
 
     @property
     def user_profile(self) -> DataFrame:
@@ -113,24 +110,9 @@ class FeatureFrames:
                     + sessions.entries_by_class_aggs("location_class", "location")
                     + sessions.sensors_by_class_aggs("timing_class", "timing")
                     + sessions.entries_by_class_aggs("timing_class", "timing"))
-            return self.classed.groupBy("user_id").agg(*aggs)
+            return self.with_timing_class(self.with_location_class(self.enriched)).groupBy("user_id").agg(*aggs)
         return self._get("user_profile", build, keep=True)
 
-    @property
-    def device_profile(self) -> DataFrame:
-        def build():
-            prof = (self.enriched.where(F.col("device").isNotNull())
-                    .groupBy("device").agg(*profiles.device_profile_aggs()))
-            n_users = self.edges.groupBy("device").agg(F.count(F.lit(1)).alias("n_users"))
-            n_points = locations.point_counts(self.device_points, "device", "device_different_locations_visited")
-            move = locations.pairwise_spread(self.device_points, "device", "Device")
-            return (prof.join(n_users, "device", "left").join(n_points, "device", "left")
-                    .join(move, "device", "left")
-                    .fillna(0, subset=["n_users", "device_different_locations_visited"])
-                    .fillna(0.0, subset=["Device_Max_Movement", "Device_Average_Movement",
-                                         "Device_Total_Movement"]))
-        return self._get("device_profile", build, keep=True)
-
     @property
     def modal(self) -> DataFrame:
         return self._get("modal", lambda: locations.modal_location(self.base))
@@ -147,7 +129,21 @@ class FeatureFrames:
             return peers.battery_by_day_period(own, self.edges.select("user_id", "device"))
         return self._get("battery", build)
 
-    def device_rollups(self) -> DataFrame:
+    @property
+    def device_profile(self) -> DataFrame:
+        """What each device's pings report, counted over all its users.
+
+        Pings are combined by device as they are read: no derivation here needs
+        a statistic of the device.
+        """
+        def build():
+            pings = self.base.where(F.col("device").isNotNull())
+            derived = enrich.with_known_carrier(enrich.enrich(pings, {"time", "page", "brand"}))
+            return derived.groupBy("device").agg(*profiles.device_profile_aggs())
+        return self._get("device_profile", build)
+
+    def rolled_device_profiles(self) -> DataFrame:
+        """Per user: places, brands, carriers, pages and day periods of their devices, once for each ping."""
         sums = {"associated_device_different_locations_visited": "device_different_locations_visited"}
         sums.update({f"associated_device_brand_{b}_count": f"device_brand_{b}_count" for b in BRAND_BUCKETS})
         sums["associated_device_total_brands"] = "device_total_brands"
@@ -155,13 +151,22 @@ class FeatureFrames:
         sums["associated_device_total_carriers"] = "device_total_carriers"
         sums.update({f"associated_device_page_visit_{u}": f"device_page_visit_{u}" for u in PAGES})
         sums["associated_device_total_page_visits"] = "device_total_page_visits"
-        sums["associated_users"] = "n_users"
         sums.update({f"Associated_Device_{p}_Count": f"Device_{p}_Count" for p in DAY_PERIODS})
-        summed = rollups.weighted_rollup(self.edges, self.device_profile, sums)
-        maxed = rollups.max_rollup(self.edges, self.device_profile, {
-            f"Associated_Device_{s}_Movement": f"Device_{s}_Movement" for s in ("Max", "Average", "Total")})
-        degrees = self.edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("associated_devices"))
-        return summed.join(maxed, "user_id").join(degrees, "user_id")
+        n_points = locations.point_counts(self.device_points, "device", "device_different_locations_visited")
+        return rollups.weighted_rollup(self.edges, self.device_profile.join(n_points, "device", "left"), sums)
+
+    def rolled_device_movement(self) -> DataFrame:
+        """Per user: the largest movement of any device they used."""
+        move = locations.pairwise_spread(self.device_points, "device", "Device")
+        return rollups.max_rollup(self.edges, move, {
+            f"Associated_Device_{s}_Movement": f"Device_{s}_Movement" for s in MOVEMENT_STATS})
+
+    def sharing(self) -> DataFrame:
+        """Per user: devices used, and users of those devices, once for each ping."""
+        n_users = self.edges.groupBy("device").agg(F.count(F.lit(1)).alias("n_users"))
+        return self.edges.join(n_users, "device").groupBy("user_id").agg(
+            F.count(F.lit(1)).alias("associated_devices"),
+            F.sum(F.col("n_pings") * F.col("n_users")).cast("long").alias("associated_users"))
 
 
 def conform_features(users: DataFrame, *frames: DataFrame) -> DataFrame:
@@ -197,8 +202,8 @@ def user_features(frames: FeatureFrames, selected: DataFrame) -> DataFrame:
     user_points = locations.point_counts(frames.user_points, "user_id", "user_different_locations_visited")
     user_move = locations.pairwise_spread(frames.user_points, "user_id", "User")
     dwell = sessions.dwell_by_location(frames.sessions)
-    return conform_features(users, up, frames.battery, user_points, user_move, frames.device_rollups(),
-                            dwell, frames.address_flags)
+    return conform_features(users, up, frames.battery, user_points, user_move, frames.rolled_device_profiles(),
+                            frames.rolled_device_movement(), frames.sharing(), dwell, frames.address_flags)
 
 
 def pings_behind(pings: DataFrame, users: DataFrame) -> DataFrame:

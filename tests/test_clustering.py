@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from telemetrix.operators import clustering, enrich
+from telemetrix.operators import clustering, locations
 from telemetrix.sources.tables import distinct_pings, read_pings
 
 
@@ -84,7 +84,8 @@ def test_kmeans_matches_fractions(seed):
 def test_classes_of_all_users_match_fractions(spark, data_root, folder):
     pings = distinct_pings(read_pings(spark, os.path.join(data_root, folder)))
     users = {}
-    for r in clustering.location_classes(enrich.impute_coordinates(pings)).collect():
+    points = locations.places_of(locations.place_counts(pings, "user_id", "device"), "user_id")
+    for r in clustering.classify_points(points).collect():
         users.setdefault(r.user_id, []).append((r.lat_k, r.lon_k, r.n_pings, r.location_class))
     compared = 0
     for own in users.values():

@@ -1,9 +1,10 @@
-"""Block-paired distances and label propagation against brute force."""
+"""Distances over pairs of tiles and label propagation against brute force."""
 
 import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 
 from telemetrix.operators import graph, locations
@@ -16,22 +17,33 @@ def brute_spread(points):
     return (max(d), sum(d) / len(d), sum(d))
 
 
-@pytest.mark.parametrize("block_size", [2, 3, 2048])
-def test_pairwise_spread_any_block_size(spark, block_size):
-    rng = random.Random(block_size)
+@pytest.mark.parametrize("tile", [64, 256])
+def test_pairwise_spread_over_tiles(spark, monkeypatch, tile):
+    monkeypatch.setattr(locations, "TILE", tile)
+    rng = random.Random(tile)
     rows, expected = [], {}
-    for dev in ["a", "b", "c", "d"]:
-        n = {"a": 1, "b": 2, "c": 7, "d": 13}[dev]
+    for dev, n in {"a": 1, "b": 2, "c": 7, "d": 300}.items():
         pts = sorted({(rng.randint(-500, 500), rng.randint(0, 900)) for _ in range(n)})
         rows += [(dev, la, lo, 1) for la, lo in pts]
         expected[dev] = brute_spread(pts)
     df = spark.createDataFrame(rows, "device string, lat_k long, lon_k long, n_pings long")
-    got = {r[0]: tuple(r[1:]) for r in locations.pairwise_spread(df, "device", "Device", block_size).collect()}
+    got = {r[0]: tuple(r[1:]) for r in locations.pairwise_spread(df, "device", "Device").collect()}
     assert set(got) == set(expected)
     for k, v in expected.items():
         assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-12)
 
 
+def test_many_pairs_are_counted_by_offset():
+    rng = np.random.default_rng(1)
+    a = np.unique(rng.integers(0, 256, (1500, 2)), axis=0) + [-512, 1024]
+    b = np.unique(rng.integers(0, 256, (1200, 2)), axis=0) + [256, 768]
+    for one, other in ((a, b), (a, None), (b, a)):
+        whole = one if other is None else other
+        d = np.hypot(*(one[:, None, :] - whole[None, :, :]).transpose(2, 0, 1)) / 1000
+        pairs = d[np.triu_indices(len(d), 1)] if other is None else d.ravel()
+        assert locations.pairs_spread(one, other) == pytest.approx((pairs.size, pairs.sum(), pairs.max()))
+
+
 def union_find_components(edges):
     parent = {}
 
