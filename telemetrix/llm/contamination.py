@@ -80,7 +80,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10,
         F.collect_list(F.struct("start", "size", "words", "items")).alias("candidates")), "text-candidates")
 
     whole = F.filter("candidates", lambda c: F.slice("w", c["start"] + 1, c["size"]) == c["words"])
-    hits = texts.join(by_text, "doc_id", "left").select(
+    few = small_enough_to_broadcast(by_text, broadcast_rows, "candidates")  # then no text is shuffled
+    hits = texts.join(F.broadcast(by_text) if few else by_text, "doc_id", "left").select(
         "doc_id", F.coalesce(F.greatest(F.size("w"), F.lit(0)), F.lit(0)).cast("long").alias("n_words"),
         F.when(F.col("candidates").isNotNull(), whole).alias("hits"))
     covered = F.array_distinct(F.flatten(F.transform(

@@ -1,8 +1,16 @@
-"""Removal of repeated lines or paragraphs across documents."""
+"""Removal of repeated passages, line by line, across documents.
+
+A passage is told by runs of consecutive lines that together have enough words:
+from each line the shortest such run forwards, and the shortest backwards. So a
+passage is found however its lines are broken, and a short line that many
+documents share, such as a heading or a greeting, stays.
+"""
 
 from __future__ import annotations
 
+import bisect
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,29 +20,40 @@ from pyspark.sql import functions as F
 from telemetrix.llm.tables import stored
 
 
-def units_of(text: str, separator: str, min_words: int) -> list[tuple[int, int, bytes]]:
-    """Start, end (characters) and digest of each unit with at least `min_words` words.
+def runs_of(text: str, separator: str, min_words: int) -> list[tuple[int, int, bytes]]:
+    """Start, end (characters) and digest of the shortest runs of units with at least `min_words` words.
 
-    The digest is of the words in lower case with single spaces between them,
-    so case and spacing don't tell two units apart.
+    There is one from each unit forwards and one backwards, if the text has
+    that many words there. Digests are of the words in lower case, unit by
+    unit, so case and spacing don't tell two runs apart. Units without words
+    don't count.
     """
-    out, start = [], 0
+    units, at = [], 0
     for unit in text.split(separator):
         words = unit.lower().split()
-        if len(words) >= min_words:
-            digest = hashlib.blake2b(" ".join(words).encode("utf-8", "replace"), digest_size=16).digest()
-            out.append((start, start + len(unit), digest))
-        start += len(unit) + len(separator)
-    return out
+        if words:
+            units.append((at, at + len(unit), len(words), " ".join(words).encode("utf-8", "replace")))
+        at += len(unit) + len(separator)
+    total = list(itertools.accumulate((u[2] for u in units), initial=0))
+    runs = set()
+    for i in range(len(units)):
+        last = bisect.bisect_left(total, total[i] + min_words)  # the run is units i to last - 1
+        if last <= len(units):
+            runs.add((i, last))
+        first = bisect.bisect_right(total, total[i + 1] - min_words) - 1
+        if first >= 0:
+            runs.add((first, i + 1))
+    return [(units[i][0], units[j - 1][1], hashlib.blake2b(b"\n".join(u[3] for u in units[i:j]), digest_size=16).digest())
+            for i, j in sorted(runs)]
 
 
 def text_units(docs: DataFrame, separator: str, min_words: int) -> DataFrame:
-    """A row per counted unit: `doc_id`, `start`, `end`, `digest`."""
+    """A row per run of units: `doc_id`, `start`, `end`, `digest`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found = [], []
             for i, text in enumerate(batch.column("text")):
-                own = units_of(text.as_py() or "", separator, min_words)
+                own = runs_of(text.as_py() or "", separator, min_words)
                 ids += [i] * len(own)
                 found += own
             start, end, digest = zip(*found) if found else ((), (), ())
@@ -47,7 +66,18 @@ def text_units(docs: DataFrame, separator: str, min_words: int) -> DataFrame:
         run, f"doc_id {dict(source.dtypes)['doc_id']}, start bigint, end bigint, digest binary")
 
 
-def _cut(text: str | None, spans: list[dict] | None) -> str | None:
+def _joined(spans: list[dict] | None) -> list[dict]:
+    """Sorted spans with those that overlap or touch made one."""
+    out: list[dict] = []
+    for span in spans or []:
+        if out and span["start"] <= out[-1]["end"]:
+            out[-1]["end"] = max(out[-1]["end"], span["end"])
+        else:
+            out.append(dict(span))
+    return out
+
+
+def _cut(text: str | None, spans: list[dict]) -> str | None:
     if text is None or not spans:
         return text
     kept, at = [], 0
@@ -57,38 +87,39 @@ def _cut(text: str | None, spans: list[dict] | None) -> str | None:
     return "".join([*kept, text[at:]])
 
 
-def remove_repeats(docs: DataFrame, separator: str = "\n", min_words: int = 1) -> DataFrame:
-    """Every document without the units that an earlier place in the corpus already holds.
+def remove_repeats(docs: DataFrame, separator: str = "\n", min_words: int = 25) -> DataFrame:
+    """Every document without the passages that an earlier place in the corpus already holds.
 
-    Units are lines, or paragraphs with `separator` set to a blank line. Of
-    equal units the one in the document with the least `doc_id`, at the least
-    offset, stays. Returns `doc_id`, `text` (what is left), `n_removed`, and
-    `removed`: start, end (character offsets in the original text) and the
-    `doc_id` that keeps the unit.
+    Passages are runs of lines with at least `min_words` words (see `runs_of`),
+    or of paragraphs with `separator` set to a blank line. Of equal ones that in
+    the document with the least `doc_id`, at the least offset, stays whole.
+    Returns `doc_id`, `text` (what is left), `n_removed`, and `removed`: start,
+    end (character offsets in the original text) and the `doc_id` that keeps
+    the passage, or the first of several that follow each other.
 
-    Units of fewer than `min_words` words are never removed; by default these are
-    the ones without words. A null text stays
-    null, an empty one empty. Rows with the same `doc_id` count as one
-    document; those with a null `doc_id` pass through unchanged. Other columns
-    are ignored, and an empty table gives an empty one.
+    A null text stays null, an empty one empty. Rows with the same `doc_id`
+    count as one document; those with a null `doc_id` pass through unchanged.
+    Other columns are ignored, and an empty table gives an empty one.
     """
-    units = stored(text_units(docs.where("doc_id is not null"), separator, min_words), "text-units")
-    first = (units.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+    runs = stored(text_units(docs.where("doc_id is not null"), separator, min_words), "text-runs")
+    first = (runs.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("digest", "first"))
-    again = units.join(first, "digest").where(F.struct("doc_id", "start") != F.col("first"))
-    spans = again.groupBy("doc_id").agg(F.array_sort(F.collect_set(
+    # A run that overlaps the one that stays, in text that repeats itself, loses only what lies beyond.
+    beyond = F.when(F.col("doc_id") == F.col("first.doc_id"), F.greatest("start", "first.end")).otherwise(F.col("start"))
+    again = runs.join(first, "digest").where("struct(doc_id, start) != struct(first.doc_id, first.start)")
+    spans = again.withColumn("start", beyond).groupBy("doc_id").agg(F.array_sort(F.collect_set(
         F.struct("start", "end", F.col("first.doc_id").alias("kept_in")))).alias("removed"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [_cut(t.as_py(), s.as_py()) for t, s in zip(batch.column("text"), batch.column("removed"))]
+            spans = [_joined(s) for s in batch.column("removed").to_pylist()]
+            texts = [_cut(t.as_py(), s) for t, s in zip(batch.column("text"), spans)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(texts, pa.string()), batch.column("removed")],
+                [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(spans, batch.column("removed").type)],
                 names=["doc_id", "text", "removed"])
 
     kind = dict(docs.dtypes)["doc_id"]
     removed = f"array<struct<start: bigint, end: bigint, kept_in: {kind}>>"
     joined = docs.select("doc_id", "text").join(spans, "doc_id", "left")
     return joined.mapInArrow(run, f"doc_id {kind}, text string, removed {removed}").select(
-        "doc_id", "text", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
-        F.coalesce("removed", F.array().cast(removed)).alias("removed"))
+        "doc_id", "text", F.size("removed").alias("n_removed"), "removed")

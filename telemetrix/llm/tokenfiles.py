@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 MAGIC = b"TOKZD001"
 FOOTER = struct.Struct("<QQ8s")
 CACHED_WORDS = 500_000
+NO_ID = -1 << 63  # stands for a null document id in a file
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -175,7 +176,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     Each document is its text's token ids, without special tokens, and then
     `end_id`; null and empty texts are the end id alone. `doc_id` must be an
-    integer; rows with a null one are an error. Rows that share an id are all
+    integer; documents with a null one come first. Rows that share an id are all
     written, one after another. An empty table writes no file. Other columns
     are ignored.
 
@@ -202,7 +203,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
                 ids = [known.encode(t.as_py()) + end for t in batch.column("text")]
-                doc_ids = batch.column("doc_id").cast(pa.int64())
+                doc_ids = batch.column("doc_id").cast(pa.int64()).fill_null(NO_ID)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.searchsorted(cuts, doc_ids.to_numpy(zero_copy_only=False), side="left"), pa.int32()),
                      doc_ids, pa.array([len(x) // known.dtype.itemsize for x in ids], pa.int64()),
@@ -249,7 +250,8 @@ def read_token_files(files: DataFrame, with_ids: bool = True) -> DataFrame:
             for k in range(0, len(file), 500):
                 own = slice(k, min(k + 500, len(file)))
                 ids = [file.ids(i).astype("<u4") for i in range(own.start, own.stop)]
-                columns = {"doc_id": pa.array(file.index[own, 0]), "start": pa.array(starts[own]),
+                doc_ids = file.index[own, 0]
+                columns = {"doc_id": pa.array(doc_ids, mask=doc_ids == NO_ID), "start": pa.array(starts[own]),
                            "n_tokens": pa.array([len(x) for x in ids], pa.int64()),
                            "ids_crc32": pa.array([zlib.crc32(x) for x in ids], pa.int64())}
                 if with_ids:

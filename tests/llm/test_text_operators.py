@@ -55,12 +55,29 @@ def test_repeated_lines_go_but_the_first(docs, empty, texts):
     assert repeats.remove_repeats(empty).count() == 0
 
 
-def test_short_repeated_lines_go_too(spark):
-    lines = [words(6, i) for i in range(10)]
-    rows = [(1, "\n".join(lines)), (2, "\n".join(["own", *lines, "", ""])), (3, "\n\n")]
-    got = {r.doc_id: r for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
-    assert (got[1].text, got[2].text.strip(), got[3].text) == (rows[0][1], "own", "\n\n")
-    assert [got[i].n_removed for i in (1, 2, 3)] == [0, 10, 0]
+def test_repeated_passages_match_direct_search(spark):
+    rng = np.random.default_rng(8)
+    passage = [words(int(n), i) for i, n in enumerate(rng.integers(1, 12, 12))]
+    own = lambda i: [words(int(n), 100 * i + k) for k, n in enumerate(rng.integers(1, 40, 5))]
+    texts = ["\n".join(own(i) + (["", *passage] if i % 2 else ["Short heading"]) + own(i + 50)) for i in range(1, 9)]
+    texts += ["\n".join(["so it goes on"] * 30), "\n".join(passage[:3]), "\n".join(passage).upper()]
+    gone, seen = [set() for _ in texts], {}
+    for i, text in enumerate(texts):
+        lines = [(k, line.lower().split()) for k, line in enumerate(text.split("\n")) if line.strip()]
+        runs = []
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                n = [len(w) for _, w in lines[a:b]]
+                if sum(n) >= 25 and (sum(n[1:]) < 25 or sum(n[:-1]) < 25):
+                    runs.append(lines[a:b])
+        for run in runs:
+            first = seen.setdefault(str([w for _, w in run]), (i, [k for k, _ in run]))
+            if first != (i, [k for k, _ in run]):
+                gone[i] |= {k for k, _ in run if first[0] != i or k > first[1][-1]}
+    expected = {i: [x for k, x in enumerate(t.split("\n")) if x and k not in gone[i]] for i, t in enumerate(texts)}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
+    got = {r.doc_id: [x for x in r.text.split("\n") if x] for r in repeats.remove_repeats(rows).collect()}
+    assert got == expected and sum(map(len, gone)) > 40 and "Short heading" in got[1]
 
 
 def test_repeated_strings_match_direct_search(docs, empty, texts):
@@ -239,3 +256,23 @@ def test_copies_do_not_fill_the_language_sample(spark):
     parser = language.train_parser(known, 3000, 10)
     assert (parser.tables[0].shape, parser.phrases_per_char[0]) == (once.tables[0].shape, once.phrases_per_char[0])
     assert {chr(c) for c in parser.alphabet} >= set("tarimoselun")
+
+
+def test_pipeline_stages_take_odd_rows(spark, tmp_path):
+    item = words(15, 70)
+    texts = [words(120, 61), words(120, 62), f"{words(60, 63)} {item}", words(120, 64), None, ""]
+    rows = [(i if i != 1 else None, t, "en", "s", 0, "x", "y", "z") for i, t in enumerate(texts)]
+    rows += [(None, texts[2], "en", "s", 0, "x", "y", "z"), (2, texts[3] + " more", "en", "s", 0, "x", "y", "z"), rows[0], rows[0]]
+    docs = spark.createDataFrame(
+        rows, "doc_id bigint, text string, lang string, source string, n_chars bigint, copy string, row_number string, leak string")
+    spark.createDataFrame([("a", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    one = corpus_pipeline.one_of_each(spark, docs, str(tmp_path))
+    assert one.columns == docs.columns
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.text or "") for r in one.collect()) == sorted(
+        [(False, 0, texts[0]), (True, 0, texts[1]), (False, 2, texts[2]), (False, 2, texts[3] + " more"), (False, 4, ""), (False, 5, "")])
+    clean = corpus_pipeline.without_benchmark(spark, docs, str(tmp_path))
+    assert clean.columns == docs.columns and clean.count() == len(rows) - 2
+    mix = corpus_pipeline.mixed(spark, docs, str(tmp_path))
+    assert mix.columns == docs.columns and 0 < mix.count() <= 2 * len(rows)
+    files = corpus_pipeline.encoded(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id is not None, r.doc_id or 0) for r in files) == sorted((r[0] is not None, r[0] or 0) for r in rows)
