@@ -23,9 +23,15 @@ from telemetrix.sources.tables import read_table
 TOKENIZER, END_ID = "word_bpe_49k.json", 49407
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """`docs` with `row_number`, which no two rows share; stored, so that it stays the same."""
-    return stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` with a number that no two rows share, and the name of its column.
+
+    The result is stored, so that the numbers stay the same.
+    """
+    name = "row_number"
+    while name in [c.lower() for c in docs.columns]:
+        name = f"_{name}"
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-documents"), name
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,26 +45,31 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Rows are told apart by number, so that those without an id are compared
     too and rows that repeat a document are copies of it.
     """
-    rows = numbered(docs)
-    groups = near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("row_number"), "component_id")
-    first = rows.select("row_number", "doc_id").join(groups, "row_number").groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_number")).alias("first"))
-    return rows.join(first.select("first.row_number"), "row_number", "left_semi").select(docs.columns)
+    rows, number = numbered(docs)
+    groups = near_duplicates(rows.select(F.col(number).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row"), "component_id")
+    ids = rows.select(F.col(number).alias("row"), "doc_id")
+    first = ids.join(groups, "row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")).select("first.row")
+    return rows.join(first, rows[number] == first.row, "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    leaks = contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no passage of the benchmark.
+
+    Texts are named by their digest, so that missing and repeated ids don't matter.
+    """
+    leaks = contamination(docs.select(F.sha2("text", 256).alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark")).where(
+        "contaminated").select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(leaks, F.sha2(docs.text, 256) == leaks.leak, "left_anti")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    rows = numbered(docs)
-    copies = mix_sources(rows, row_key="row_number").where("copies > 0").select(
-        "row_number", F.sequence(F.lit(1), "copies").alias("copy"))
-    return rows.join(copies, "row_number").withColumn("copy", F.explode("copy")).select(docs.columns)
+    rows, number = numbered(docs)
+    copies = mix_sources(rows, row_key=number).where("copies > 0")
+    taken = copies.select(number, F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select(number)
+    return rows.join(taken, number).select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
