@@ -10,7 +10,8 @@ from telemetrix.schema import PING_SCHEMA
 def ping_files(spark: SparkSession, table_path: str, max_files_per_trigger: int) -> DataFrame:
     """Rows of a Parquet table, a folder of part files or a single file, as its files arrive."""
     folder, name = table_path.rstrip("/").rsplit("/", 1)
-    # A streaming source reads folders. The pattern matches the table by name in
-    # its parent folder, and with it the files inside if it is a folder itself.
+    # A streaming source reads folders. The pattern, with the last letter as a set
+    # of one, matches the table alone in its parent folder, and with it the files
+    # inside if it is a folder itself.
     return (spark.readStream.schema(PING_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(f"{folder}/{name}*"))
+            .parquet(f"{folder}/{name[:-1]}[{name[-1]}]"))

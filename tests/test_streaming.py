@@ -1,6 +1,7 @@
 """Streaming jobs end equal to their batch definitions, also after a restart."""
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -44,3 +45,13 @@ def test_stream_jobs_match_batch(spark, data_root):
     assert diff(jobs.stream_sessions(spark, data_dir), con.execute(reference_sql()["stream_sessions"]).df()) == []
     assert diff(jobs.stream_day_period_counts(spark, data_dir),
                 con.execute(reference_sql()["stream_day_period_counts"]).df()) == []
+
+
+def test_stream_reads_no_neighbouring_table(spark, data_root, tmp_path):
+    given = os.path.join(data_root, "sf0.001", "pings.parquet")
+    for name in ("pings.parquet", "pings.parquet.old"):
+        shutil.copy(given, tmp_path / name)
+    # Made-up ids, so that the rows of the second table would count as other pings.
+    spark.read.parquet(given).withColumn("_id", F.concat(F.lit("x"), "_id")).write.parquet(str(tmp_path / "pings.parquet2"))
+    expected = duck(str(tmp_path)).execute(reference_sql()["stream_day_period_counts"]).df()
+    assert diff(jobs.stream_day_period_counts(spark, str(tmp_path)), expected) == []
