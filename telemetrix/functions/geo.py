@@ -36,3 +36,10 @@ def from_grid3(k: Column) -> Column:
 def euclid(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
     """Planar distance in degrees."""
     return F.sqrt((lat_a - lat_b) * (lat_a - lat_b) + (lon_a - lon_b) * (lon_a - lon_b))
+
+
+def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+    """Distance in kilometres on a sphere of radius 6371 km, from coordinates in degrees."""
+    across = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2) + F.cos(F.radians(lat_a)) * F.cos(
+        F.radians(lat_b)) * F.pow(F.sin(F.radians(lon_b - lon_a) / 2), 2)
+    return 2 * 6371 * F.asin(F.sqrt(F.least(across, F.lit(1.0))))

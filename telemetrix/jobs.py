@@ -14,6 +14,7 @@ from telemetrix.functions import geo
 from telemetrix.operators import (address, approx, clustering, enrich, graph, handovers, locations, peers, profiles,
                                   quality, rollups)
 from telemetrix.operators import sessions as sess
+from telemetrix.operators import travel
 from telemetrix.plans import applications
 from telemetrix.plans import features as feat
 from telemetrix.plans import model, targets as tgt
@@ -468,6 +469,11 @@ def targets_without_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return tgt.targets_without_devices(_selected(spark, data_dir), tables.read_pings(spark, data_dir))
 
 
+def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive pings of one user too far apart for anyone to have travelled."""
+    return travel.impossible_travel(_pings(spark, data_dir))
+
+
 # ------------------------------------------------------------ raw documents
 
 def ingest_ping_docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -587,3 +593,8 @@ def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each feature alone separates profitable from unprofitable targets."""
     labels = model.latest_labels(tables.read_targets(spark, data_dir))
     return model.screen_features(user_features(spark, data_dir), labels)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's applicants differ from the first month's, feature by feature."""
+    return model.feature_drift(user_features(spark, data_dir), tables.read_targets(spark, data_dir))

@@ -2,89 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetrix.schema import DAY_PERIODS
 
 
 def _own_long(own: DataFrame) -> DataFrame:
-    """(user_id, day_period, med) for periods with an own median."""
+    """(user_id, day_period, med) for every user and period; `med` is null where the user has none."""
     stacked = F.explode(F.array(*[
         F.struct(F.lit(p).alias("day_period"), F.col(f"own_{p}").alias("med")) for p in DAY_PERIODS]))
-    return (own.select("user_id", stacked.alias("s"))
-            .select("user_id", "s.day_period", "s.med").where(F.col("med").isNotNull()))
+    return own.select("user_id", stacked.alias("s")).select("user_id", "s.day_period", "s.med")
 
 
-def _needs(own: DataFrame) -> DataFrame:
-    """(user_id, day_period) for periods without an own median."""
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(p).alias("day_period"), F.col(f"own_{p}").isNull().alias("missing"))
-        for p in DAY_PERIODS]))
-    return (own.select("user_id", stacked.alias("s"))
-            .where("s.missing").select("user_id", "s.day_period"))
+def _subsets(devices: Column) -> Column:
+    """Every non-empty subset of an array, its order kept."""
+    masks = F.sequence(F.lit(1).cast("long"), F.pow(F.lit(2), F.size(devices)).cast("long") - 1)
+    return F.transform(masks, lambda mask: F.filter(devices, lambda _, i: F.getbit(mask, i) == 1))
 
 
-def peer_battery_fill(own: DataFrame, edges: DataFrame) -> DataFrame:
+def peer_battery_fill(own: DataFrame, edges: DataFrame, few: int = 8) -> DataFrame:
     """Median of co-users' own medians for each (user, period) lacking one.
 
     `own`: one row per user with `own_{P}` columns; `edges`: distinct
     (user_id, device). The user itself has no value for such a period, so
     it never contributes.
 
-    No (user, co-user) pairs are formed through a shared device. A user with
-    one device takes the median over that device's users. A user with several
-    devices sums the devices' value histograms (value, number of users) and
-    subtracts the extra copies of co-users met on two or more of the same
-    devices; those are found through pairs of devices held by one user, which
-    grow with each user's own device count only. The exact median of the
-    corrected histogram is a frequency-weighted percentile.
+    Users with the same shared devices have the same co-users, so each set of
+    devices is filled once. No pairs of users are formed: the users of any
+    device in a set are counted, value by value, by adding those of each
+    device, taking off those who hold two of them, adding those who hold three,
+    and so on. Only people who share more than `few` devices, whose subsets
+    would be too many, are matched with their co-users one by one.
     """
-    own_long = _own_long(own)
-    needs = _needs(own)
-    e = edges.select("user_id", "device")
-    n_dev = e.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_dev"),
-                                     F.min("device").alias("only_device"))
-
-    device_med = (e.join(own_long, "user_id").groupBy("device", "day_period")
-                  .agg(F.median("med").alias("fill"))
-                  .withColumnRenamed("device", "only_device"))
-    single = (needs.join(n_dev.where("n_dev = 1"), "user_id")
-              .join(device_med, ["only_device", "day_period"])
-              .select("user_id", "day_period", "fill"))
-
-    multi_needs = needs.join(n_dev.where("n_dev > 1").select("user_id"), "user_id")
-    histogram = (e.join(own_long, "user_id").groupBy("device", "day_period", "med")
-                 .agg(F.count(F.lit(1)).alias("w")))
-    summed = (multi_needs.join(e, "user_id").join(histogram, ["device", "day_period"])
-              .select("user_id", "day_period", "med", "w"))
-
-    # Device pairs (a < b) held by one user; a co-user on c of a user's
-    # devices is counted c times above and meets c*(c-1)/2 of its pairs.
-    multi_edges = e.join(n_dev.where("n_dev > 1").select("user_id"), "user_id")
-    pairs = (multi_edges.alias("x").join(multi_edges.alias("y"), "user_id")
-             .where(F.col("x.device") < F.col("y.device"))
-             .select("user_id", F.col("x.device").alias("a"), F.col("y.device").alias("b")))
-    needing = multi_needs.select("user_id").distinct()
-    met = (pairs.join(needing, "user_id")
-           .join(pairs.withColumnRenamed("user_id", "peer"), ["a", "b"])
-           .where(F.col("peer") != F.col("user_id"))
-           .groupBy("user_id", "peer").agg(F.count(F.lit(1)).alias("k")))
-    copies = (F.lit(1.0) + F.sqrt(F.lit(1.0) + F.lit(8.0) * F.col("k"))) / F.lit(2.0)
-    extra = (met.withColumn("c", F.round(copies).cast("long"))
-             .join(own_long.withColumnRenamed("user_id", "peer"), "peer")
-             .join(multi_needs, ["user_id", "day_period"])
-             .select("user_id", "day_period", "med", (F.lit(1) - F.col("c")).alias("w")))
-    weights = (summed.unionByName(extra).groupBy("user_id", "day_period", "med")
-               .agg(F.sum("w").alias("w")).where(F.col("w") > 0))
-    multi = weights.groupBy("user_id", "day_period").agg(
-        F.percentile(F.col("med"), 0.5, F.col("w")).alias("fill"))
-    return single.unionByName(multi)
-
-
-def battery_by_day_period(own: DataFrame, edges: DataFrame) -> DataFrame:
-    """{P}_Battery: own median, else co-users' median, else 0."""
-    fills = peer_battery_fill(own, edges)
+    shared = edges.groupBy("device").agg(F.count("*").alias("n")).where("n > 1").select("device")
+    held = edges.join(shared, "device").groupBy("user_id").agg(F.sort_array(F.collect_list("device")).alias("devices"))
+    values = held.join(_own_long(own), "user_id")
+    known, needs = values.where("med is not null"), values.where("med is null").drop("med")
+    sets = needs.select("devices", "day_period").distinct()
+    is_few = F.size("devices") <= few
+
+    def by_subset(rows: DataFrame) -> DataFrame:
+        return rows.where(is_few).withColumn("subset", F.explode(_subsets(F.col("devices"))))
+
+    holders = by_subset(known).groupBy("subset", "day_period", "med").agg(F.count("*").alias("n"))
+    counted = by_subset(sets).join(holders, ["subset", "day_period"]).select(
+        "devices", "day_period", "med", F.when(F.size("subset") % 2 == 1, F.col("n")).otherwise(-F.col("n")).alias("n"))
+
+    def one_by_one(some_sets: DataFrame, some_users: DataFrame) -> DataFrame:
+        users = some_users.select("user_id", "day_period", "med", F.explode("devices").alias("device"))
+        return (some_sets.withColumn("device", F.explode("devices")).join(users, ["device", "day_period"])
+                .select("devices", "day_period", "user_id", "med").distinct()
+                .select("devices", "day_period", "med", F.lit(1).cast("long").alias("n")))
+
+    everyone = counted.unionByName(one_by_one(sets.where(~is_few), known)).unionByName(
+        one_by_one(sets.where(is_few), known.where(~is_few)))
+    fills = (everyone.groupBy("devices", "day_period", "med").agg(F.sum("n").alias("n")).where("n > 0")
+             .groupBy("devices", "day_period").agg(F.percentile("med", 0.5, F.col("n")).alias("fill")))
+    return needs.join(fills, ["devices", "day_period"]).select("user_id", "day_period", "fill")
+
+
+def battery_by_day_period(own: DataFrame, edges: DataFrame, few: int = 8) -> DataFrame:
+    """{P}_Battery: own median, else co-users' median, else 0; `few` as in `peer_battery_fill`."""
+    fills = peer_battery_fill(own, edges, few)
     wide = fills.groupBy("user_id").pivot("day_period", DAY_PERIODS).agg(F.first("fill"))
     wide = wide.select("user_id", *[F.col(p).alias(f"fill_{p}") for p in DAY_PERIODS])
     out = own.join(wide, "user_id", "left")

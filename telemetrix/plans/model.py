@@ -118,3 +118,39 @@ def screen_features(features: DataFrame, targets: DataFrame) -> DataFrame:
     names = spark.createDataFrame([(c,) for c in NUMERIC_FEATURES], "feature string")
     return names.join(means, "feature", "left").join(auc, "feature", "left").fillna(0, ["n_targets", "n_missing"]).select(
         "feature", "n_targets", "n_missing", "mean_profitable", "mean_unprofitable", "auc")
+
+
+def feature_drift(features: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per numeric feature and month of application, how its values differ from the first month's.
+
+    `drift` is the greatest difference between the two months' shares of values
+    up to any one number (0: alike, 1: no overlap), with values compared to 6
+    decimals. It comes from running totals over distinct values. A user who
+    applied in several months counts in each. Without values, `mean` and `drift`
+    are null.
+    """
+    months = targets.select("user_id", F.trunc("applied_at", "month").alias("month")).distinct()
+    cells = features.join(months, "user_id").select("month", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in NUMERIC_FEATURES])).alias("cell")
+    ).select("month", "cell.*")
+    key = ["feature", "month"]
+    values = materialize(cells.groupBy(*key, F.round("value", 6).alias("value")).agg(
+        F.count("*").alias("n"), F.sum("value").alias("total")), "monthly-values")
+    known = F.col("value").isNotNull()
+    sizes = values.groupBy(key).agg(
+        F.coalesce(F.sum(F.when(known, F.col("n"))), F.lit(0)).alias("n_users"),
+        F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).alias("n_missing"), F.sum("total").alias("total"))
+    first = F.col("month") == F.lit(values.agg(F.min("month")).first()[0])
+    sizes = sizes.join(sizes.where(first).select("feature", F.col("n_users").alias("n_first")), "feature")
+
+    # Shares are compared as whole numbers: both months' counts, each times the other's size.
+    own = values.where(known).join(sizes, key).select(*key, "value", (F.col("n") * F.col("n_first")).alias("ahead"))
+    others = values.where(known & first).drop("month", "total").join(sizes, "feature").select(
+        *key, "value", (-F.col("n") * F.col("n_users")).alias("ahead"))
+    steps = own.unionByName(others).groupBy(*key, "value").agg(F.sum("ahead").alias("ahead"))
+    ranges = materialize(steps.repartitionByRange(*key, "value").withColumn("piece", F.spark_partition_id()))
+    drift = running_total(ranges, key, "piece", ["value"], "ahead", "so_far").groupBy(key).agg(
+        F.max(F.abs("so_far")).alias("most"))
+    return sizes.join(drift, key, "left").select(
+        *key, "n_users", "n_missing", F.try_divide("total", "n_users").alias("mean"),
+        F.try_divide(F.col("most").cast("double"), F.col("n_users").cast("double") * F.col("n_first")).alias("drift"))

@@ -9,8 +9,8 @@ from telemetrix.operators import peers
 from telemetrix.schema import DAY_PERIODS
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_fill_matches_distinct_co_users(spark, seed):
+@pytest.mark.parametrize("seed, few", [(0, 8), (1, 8), (2, 2)])
+def test_fill_matches_distinct_co_users(spark, seed, few):
     rng = random.Random(seed)
     users = list(range(1, 41))
     devices = [f"d{i}" for i in range(8)]
@@ -23,7 +23,7 @@ def test_fill_matches_distinct_co_users(spark, seed):
     own_df = spark.createDataFrame(own_rows, "user_id long, " + ", ".join(f"own_{p} double" for p in DAY_PERIODS))
     edge_df = spark.createDataFrame(edges, "user_id long, device string")
     got = {r.user_id: tuple(getattr(r, f"{p}_Battery") for p in DAY_PERIODS)
-           for r in peers.battery_by_day_period(own_df, edge_df).collect()}
+           for r in peers.battery_by_day_period(own_df, edge_df, few).collect()}
     devs = {u: {d for x, d in edges if x == u} for u in users}
     for u in users:
         co = {v for v in users if v != u and devs[u] & devs[v]}
