@@ -1,15 +1,16 @@
 """A small causal self-attention model over token ids, in NumPy.
 
-A token's probability has two parts. Tokens are put into a few classes, and the
-network predicts the class of the next token: corpus counts say which class
-follows the last token, and attention over the classes before it corrects that.
+Attention reads the tokens before a place, each by a vector of its own. A token's
+probability has two parts. Tokens are put into a few classes, and the network
+predicts the class of the next one: corpus counts say which class follows the
+last token, and attention corrects that.
 The token's share of its class, given the last token, comes from counts too. So
 the output layer stays small while every token has a probability.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -39,16 +40,15 @@ class Model:
     share: np.ndarray  # (PREVIOUS, COMMON): log10 share of a token in its class after a token
     rare_share: np.ndarray  # by token: log10 share among tokens of its rank
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([w.ravel() for w in self.weights.values()])
+    def rows(self) -> np.ndarray:
+        """All weights as rows as wide as a token's vector; those of tokens come first."""
+        width = self.weights["query"].shape[0]
+        return np.concatenate([w.reshape(-1, width) for w in self.weights.values()])
 
-    def with_flat(self, values: np.ndarray) -> Model:
+    def with_rows(self, rows: np.ndarray) -> Model:
         ends = np.cumsum([w.size for w in self.weights.values()])[:-1]
-        parts = np.split(np.asarray(values, np.float32), ends)
-        return self.with_weights({k: p.reshape(w.shape) for (k, w), p in zip(self.weights.items(), parts)})
-
-    def with_weights(self, weights: dict[str, np.ndarray]) -> Model:
-        return Model(weights, self.rank, self.class_of, self.chance, self.share, self.rare_share)
+        parts = np.split(np.asarray(rows, np.float32).ravel(), ends)
+        return replace(self, weights={k: p.reshape(w.shape) for (k, w), p in zip(self.weights.items(), parts)})
 
 
 def frequency_ranks(token_counts: np.ndarray) -> np.ndarray:
@@ -78,7 +78,7 @@ def new_model(counts: Counts, classes: int = 64, width: int = 16, trust: float =
     share = (counts.pairs + trust * mass / (mass @ belongs)[class_by_rank]) / (after + trust)[:, class_by_rank]
     random = np.random.default_rng(5)
     weights = {
-        "embed": random.normal(0, 0.3, (classes, width)), "out": random.normal(0, 0.1, (width, classes)),
+        "embed": random.normal(0, 0.3, (len(tokens), width)), "out": random.normal(0, 0.1, (width, classes)),
         "query": random.normal(0, 0.3 / width ** 0.5, (width, width)),
         "key": random.normal(0, 0.3 / width ** 0.5, (width, width)),
         "value": random.normal(0, 1 / width ** 0.5, (width, width)), "distance": np.zeros(CONTEXT),
@@ -92,56 +92,61 @@ _OFFSET = np.arange(CONTEXT)[:, None] - np.arange(CONTEXT)
 _SEEN = _OFFSET >= 0
 
 
-def gradients(w: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray, expected: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-    """Mean loss over windows `x` of classes with next classes `y`, and its gradient by weight.
+def gradients(w: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray,
+              expected: np.ndarray) -> tuple[float, dict[str, np.ndarray], np.ndarray]:
+    """Mean loss over windows `x` of tokens with next classes `y`, and its gradient by weight.
 
-    `expected` holds the log chance of each class that counts alone give.
+    `expected` holds the log chance of each class that counts alone give. The
+    gradient of `embed` has a row for each distinct token, which are returned too.
     """
     root = float(w["query"].shape[0]) ** 0.5
-    h = w["embed"][x]
+    h = w["embed"].take(x, axis=0)
     q, k, v = h @ w["query"], h @ w["key"], h @ w["value"]
-    s = np.where(_SEEN, q @ k.transpose(0, 2, 1) / root + w["distance"][np.abs(_OFFSET)], -1e9)
-    a = np.exp(s - s.max(2, keepdims=True))
-    a /= a.sum(2, keepdims=True)
+    a = (q / root) @ k.transpose(0, 2, 1)
+    np.exp(np.clip(a, -30, 30, out=a), out=a)
+    a *= np.where(_SEEN, np.exp(w["distance"][np.abs(_OFFSET)]), 0)
+    a /= a @ np.ones((CONTEXT, 1), a.dtype)
     o = a @ v + h
-    z = o @ w["out"] + expected
-    z -= z.max(2, keepdims=True)
-    p = np.exp(z)
-    p /= p.sum(2, keepdims=True)
-    at = (*np.indices(y.shape), y)
+    flat = lambda t: t.reshape(-1, t.shape[-1])
+    p = flat(o) @ w["out"]
+    p += np.reshape(expected, (-1, p.shape[1]))
+    np.exp(np.clip(p, -60, 60, out=p), out=p)
+    p /= p @ np.ones((p.shape[1], 1), p.dtype)
+    at = np.arange(len(p)), y.ravel()
     loss = -np.log(p[at] + 1e-12).mean()
     p[at] -= 1
-    dz = p / y.size
-    do = dz @ w["out"].T
-    da = do @ v.transpose(0, 2, 1)
-    ds = a * (da - (da * a).sum(2, keepdims=True))
+    p /= y.size
+    do = (p @ w["out"].T).reshape(o.shape)
+    ds = do @ v.transpose(0, 2, 1)
+    ds -= (do * (o - h)).sum(2, keepdims=True)
+    ds *= a
     dq, dk, dv = ds @ k / root, ds.transpose(0, 2, 1) @ q / root, a.transpose(0, 2, 1) @ do
     dh = do + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-    flat = lambda t: t.reshape(-1, t.shape[-1])
-    embed = np.zeros_like(w["embed"])
-    np.add.at(embed, x.ravel(), flat(dh))
+    order = np.argsort(x.astype(np.min_scalar_type(len(w["embed"]))), axis=None, kind="stable")  # small integers sort faster
+    tokens, starts = np.unique(x.ravel()[order], return_index=True)
     return float(loss), {
-        "embed": embed, "out": flat(o).T @ flat(dz), "query": flat(h).T @ flat(dq),
+        "embed": np.add.reduceat(flat(dh)[order], starts), "out": flat(o).T @ p, "query": flat(h).T @ flat(dq),
         "key": flat(h).T @ flat(dk), "value": flat(h).T @ flat(dv),
         "distance": np.bincount(_OFFSET[_SEEN], ds.sum(0)[_SEEN], CONTEXT).astype(np.float32),
-    }
+    }, tokens
 
 
-def train(model: Model, windows: np.ndarray, batch: int = 32, rate: float = 0.01) -> Model:
+def train(model: Model, windows: np.ndarray, batch: int = 128, rate: float = 0.01) -> Model:
     """The model after one pass of Adam over `windows` (rows of CONTEXT + 1 tokens)."""
     w = {k: v.copy() for k, v in model.weights.items()}
     mean = {k: np.zeros_like(v) for k, v in w.items()}
     square = {k: np.zeros_like(v) for k, v in w.items()}
+    log_chance = np.log(np.maximum(model.chance, 1e-12))
     for t, start in enumerate(range(0, len(windows), batch), 1):
         rows = windows[start:start + batch]
-        seen = np.log(model.chance[np.minimum(model.rank[rows[:, :-1]], PREVIOUS - 1)])
-        classes = model.class_of[rows]
-        _, grad = gradients(w, classes[:, :-1], classes[:, 1:], seen)
+        seen = log_chance[np.minimum(model.rank[rows[:, :-1]], PREVIOUS - 1)]
+        _, grad, tokens = gradients(w, rows[:, :-1], model.class_of[rows[:, 1:]], seen)
         for k, g in grad.items():
-            mean[k] = 0.9 * mean[k] + 0.1 * g
-            square[k] = 0.98 * square[k] + 0.02 * g * g
-            w[k] -= rate * (mean[k] / (1 - 0.9 ** t)) / (np.sqrt(square[k] / (1 - 0.98 ** t)) + 1e-8)
-    return model.with_weights(w)
+            at = tokens if k == "embed" else slice(None)  # only tokens of the batch move
+            m, s = 0.9 * mean[k][at] + 0.1 * g, 0.98 * square[k][at] + 0.02 * g * g
+            mean[k][at], square[k][at] = m, s
+            w[k][at] -= rate * (m / (1 - 0.9 ** t)) / (np.sqrt(s / (1 - 0.98 ** t)) + 1e-8)
+    return replace(model, weights=w)
 
 
 def log_probabilities(model: Model, tokens: np.ndarray, starts: np.ndarray, at_once: int = 128) -> np.ndarray:
@@ -152,7 +157,7 @@ def log_probabilities(model: Model, tokens: np.ndarray, starts: np.ndarray, at_o
     each token is scored once, by the window in which it is one of the last
     STRIDE.
     """
-    w, classes = model.weights, model.class_of[tokens].astype(np.int32)
+    w, classes = model.weights, model.class_of[tokens]
     previous = np.minimum(model.rank[tokens], PREVIOUS - 1)
     sizes = np.diff(np.concatenate((starts, [len(tokens)])))
     n_windows = -(-(sizes - 1) // STRIDE)
@@ -161,30 +166,28 @@ def log_probabilities(model: Model, tokens: np.ndarray, starts: np.ndarray, at_o
     first = starts[owner] + (np.arange(len(owner)) - before[owner]) * STRIDE  # of the places that predict
     text_start, text_end = starts[owner][:, None], (starts + sizes)[owner][:, None]
 
-    # Keys, values and queries depend on the class only, so attention weights
-    # are a table. One more class, never attended to, stands for places outside
-    # a text. A column of ones beside the values adds up the weights.
-    nothing, root = len(w["embed"]), float(w["query"].shape[0]) ** 0.5
-    attend = np.zeros((nothing + 1, nothing + 1), np.float32)
-    attend[:-1, :-1] = np.exp(np.clip(w["embed"] @ w["query"] @ (w["embed"] @ w["key"]).T / root, -30, 30))
-    values = np.zeros((nothing + 1, len(w["value"]) + 1), np.float32)
-    values[:-1] = np.column_stack((w["embed"] @ w["value"], np.ones(nothing, np.float32)))
-    embed = np.vstack((w["embed"], np.zeros_like(w["embed"][:1])))
+    # Keys, values and queries depend on the token only. A column of ones beside
+    # the values adds up the attention weights.
+    query = w["embed"] @ w["query"] / float(w["query"].shape[0]) ** 0.5
+    key = w["embed"] @ w["key"]
+    value = np.column_stack((w["embed"] @ w["value"], np.ones(len(key), np.float32)))
     back = CONTEXT - STRIDE
     offset = np.arange(STRIDE)[:, None] + back - np.arange(CONTEXT)
     position = np.where(offset >= 0, np.exp(w["distance"][np.abs(offset)]), 0).astype(np.float32)
 
     out = np.zeros(len(tokens), np.float32)
-    ones = np.ones(nothing, np.float32)
+    ones = np.ones(w["out"].shape[1], np.float32)
     for i in range(0, len(first), at_once):
         own = slice(i, i + at_once)
         seen = first[own, None] + np.arange(-back, STRIDE)
         inside = (seen >= text_start[own]) & (seen < text_end[own])
-        c = np.where(inside, classes.take(seen, mode="clip"), nothing)
-        a = attend.take((c[:, back:] * (nothing + 1))[:, :, None] + c[:, None, :])
+        x = tokens.take(seen, mode="clip")
+        a = query.take(x[:, back:], axis=0) @ key.take(x, axis=0).transpose(0, 2, 1)
+        np.exp(np.clip(a, -30, 30, out=a), out=a)
         a *= position
-        o = a @ values[c]
-        o = o[:, :, :-1] / (o[:, :, -1:] + 1e-30) + embed[c[:, back:]]
+        a *= inside[:, None, :]
+        o = a @ value.take(x, axis=0)
+        o = o[:, :, :-1] / (o[:, :, -1:] + 1e-30) + w["embed"].take(x[:, back:], axis=0)
         target = first[own, None] + np.arange(1, STRIDE + 1)
         real = target < text_end[own]
         target = target[real]

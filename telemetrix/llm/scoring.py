@@ -2,10 +2,10 @@
 
 Texts are encoded once, in blocks of some thousand documents. Corpus counts are
 Spark aggregates over all training documents, of a size that the vocabulary
-bounds. The attention model trains in rounds: every block improves a copy of
-the weights on a share of its windows, and the copies are averaged. After the
-last round each window was learned from once. Small blocks are merged for that,
-and no task holds much more than a block.
+bounds. The attention model trains in rounds: every task improves a copy of the
+weights on a share of its blocks' windows, and the copies are averaged. After
+the last round each window was learned from once. No task holds much more than
+a block.
 
 Attention over subwords knows the context but not whole words. A word's
 probability is therefore the mean of two: the product of its tokens' under the
@@ -164,11 +164,14 @@ def training_windows(tokens: np.ndarray, turn: int, turns: int) -> np.ndarray:
 
 
 def train_model(blocks: DataFrame, tokenizer_path: str, end_id: int, rounds: int = 3,
-                merged_tokens: int = 1 << 20) -> attention.Model:
+                merged_tokens: int = 1 << 20, task_tokens: int = 1 << 26) -> attention.Model:
     """An attention model from all training texts of all `blocks`.
 
-    Blocks are merged until they hold `merged_tokens`, as a copy of the weights
-    that saw few windows has learned little.
+    Small blocks are merged until they hold `merged_tokens`. A copy of the
+    weights learns from as many blocks as it can, as one that saw little has
+    learned little: there is one for each core, or for every `task_tokens`
+    where that makes more. A token's vector is averaged by how often each copy
+    met the token.
     """
     known = word_ids(tokenizer_path)
     dtype, size = known.dtype, known.tokenizer.get_vocab_size()
@@ -185,7 +188,11 @@ def train_model(blocks: DataFrame, tokenizer_path: str, end_id: int, rounds: int
 
     model = attention.new_model(attention.Counts(
         tokens, rank, _summed(blocks, pairs, shape[0] * shape[1], dtype, end_id).reshape(shape)))
-    merged = blocks.select("learn", "sizes", "tokens").coalesce(max(1, int(tokens.sum()) // merged_tokens))
+    total = int(tokens.sum())
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    merged = blocks.select("learn", "sizes", "tokens").coalesce(
+        max(1, total // task_tokens, min(cores, total // merged_tokens)))
+    fields = [f"v{i}" for i in range(model.rows().shape[1])]
 
     def learned_from(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         held = []
@@ -201,19 +208,23 @@ def train_model(blocks: DataFrame, tokenizer_path: str, end_id: int, rounds: int
         shared = blocks.sparkSession.sparkContext.broadcast(model)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            better, met = shared.value, np.zeros(len(shared.value.rows()))
             for tokens in learned_from(batches):
                 windows = training_windows(tokens, turn, rounds)
-                n = len(windows)
-                if n:
-                    better = attention.train(shared.value, windows).flat()
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.arange(len(better))), pa.array(better.astype(float) * n), pa.array(np.full(len(better), float(n)))],
-                        names=["place", "value", "n"])
-
-        table = (merged.mapInArrow(run, "place bigint, value double, n double")
-                 .groupBy("place").agg((F.sum("value") / F.sum("n")).alias("value")).orderBy("place").toArrow())
-        if len(table):
-            model = model.with_flat(table["value"].to_numpy())
+                if len(windows):
+                    better = attention.train(better, windows)
+                    met[:size] += np.bincount(windows[:, :-1].ravel(), minlength=size)
+                    met[size:] += len(windows)
+            some = np.flatnonzero(met)
+            values = better.rows()[some] * met[some, None]
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(met[some]), *map(pa.array, values.T.copy())],
+                                             names=["place", "n", *fields])
+
+        table = (merged.mapInArrow(run, "place bigint, n double, " + ", ".join(f"{f} double" for f in fields))
+                 .groupBy("place").agg(*[(F.sum(f) / F.sum("n")).alias(f) for f in fields]).toArrow())
+        rows = model.rows()
+        rows[table["place"].to_numpy()] = np.column_stack([table[f].to_numpy() for f in fields])
+        model = model.with_rows(rows)
     return model
 
 

@@ -201,13 +201,17 @@ def test_attention_gradients_and_scores(docs, empty, texts, tokenizer):
     counts = attention.Counts(np.arange(40.0), attention.frequency_ranks(np.arange(40.0)), np.zeros((attention.PREVIOUS, attention.COMMON)))
     w = {k: v.astype(float) for k, v in attention.new_model(counts, classes=8, width=4).weights.items()}
     x, y = rng.integers(0, 8, (2, 2, attention.CONTEXT))
-    _, grad = attention.gradients(w, x, y, np.zeros((*x.shape, 8)))
+    _, grad, tokens = attention.gradients(w, x, y, np.zeros((*x.shape, 8)))
+    assert list(tokens) == sorted(set(x.ravel()))
+    grad["embed"] = np.zeros_like(w["embed"])
+    grad["embed"][tokens] = attention.gradients(w, x, y, np.zeros((*x.shape, 8)))[1]["embed"]
     for name, g in grad.items():
         up, down = ({**w, name: w[name].copy()} for _ in range(2))
         at = np.unravel_index(np.abs(g).argmax(), g.shape)
         up[name][at] += 1e-5
         down[name][at] -= 1e-5
-        slope = (attention.gradients(up, x, y, 0)[0] - attention.gradients(down, x, y, 0)[0]) / 2e-5
+        nothing = np.zeros((*x.shape, 8))
+        slope = (attention.gradients(up, x, y, nothing)[0] - attention.gradients(down, x, y, nothing)[0]) / 2e-5
         assert slope == pytest.approx(g[at], rel=1e-3, abs=1e-7)
     learn = docs.withColumn("learn", F.col("doc_id") != 3)
     got = {r.doc_id: r for r in scoring.score_texts(learn, tokenizer, 49407).collect()}
