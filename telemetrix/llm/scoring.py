@@ -86,7 +86,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
                    for k, c in cells.items()}
 
 
-def encode_blocks(docs: DataFrame, tokenizer_path: str, end_id: int, block_bytes: int = 6 << 20) -> DataFrame:
+def encode_blocks(docs: DataFrame, tokenizer_path: str, end_id: int, block_bytes: int = 4 << 20) -> DataFrame:
     """`docs` (`doc_id`, `learn`, `text`) as rows of about `block_bytes` of text; see `_encode_block`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
