@@ -544,14 +544,18 @@ def user_features_incremental(spark: SparkSession, data_dir: str, features: str
 
 # ------------------------------------------------------------ streaming
 
-def stream_day_period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day-period counts per user maintained from the ping feed as a stream."""
-    return stream_periods.run_to_completion(spark, tables.table_path(data_dir, "pings"))
+def stream_day_period_counts(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Day-period counts per user maintained from the ping feed as a stream.
+
+    With `state`, a folder that runs share, each run goes on where the one
+    before it ended or stopped. Without it, a run reads the feed from its start.
+    """
+    return stream_periods.run_to_completion(spark, tables.table_path(data_dir, "pings"), state)
 
 
-def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inactivity-gap sessions per user maintained from the ping feed as a stream."""
-    return stream_sessions_mod.run_to_completion(spark, tables.table_path(data_dir, "pings"))
+def stream_sessions(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Inactivity-gap sessions per user maintained from the ping feed as a stream; `state` as above."""
+    return stream_sessions_mod.run_to_completion(spark, tables.table_path(data_dir, "pings"), state)
 
 
 # ------------------------------------------------------------ approximate

@@ -47,6 +47,23 @@ def test_stream_jobs_match_batch(spark, data_root):
                 con.execute(reference_sql()["stream_day_period_counts"]).df()) == []
 
 
+def test_second_run_goes_on_with_late_and_repeated_pings(spark, data_root, tmp_path):
+    pings = spark.read.parquet(os.path.join(data_root, "sf0.001", "pings.parquet"))
+    table, part = tmp_path / "pings.parquet", F.pmod(F.xxhash64("_id"), F.lit(3))
+    runs = {"sessions": jobs.stream_sessions, "counts": jobs.stream_day_period_counts}
+    # Pings of all days arrive in either run, so the second one extends and joins sessions of the first.
+    for arriving in (part < 2, part > 0):
+        pings.where(arriving).repartition(2).write.mode("append").parquet(str(table))
+        results = {name: run(spark, str(tmp_path), str(tmp_path / name)) for name, run in runs.items()}
+    con = duck(os.path.join(data_root, "sf0.001"))
+    assert diff(results["sessions"], con.execute(reference_sql()["stream_sessions"]).df()) == []
+    assert diff(results["counts"], con.execute(reference_sql()["stream_day_period_counts"]).df()) == []
+    batches = len(os.listdir(tmp_path / "sessions" / "sessions"))
+    again = runs["sessions"](spark, str(tmp_path), str(tmp_path / "sessions"))
+    assert diff(again, con.execute(reference_sql()["stream_sessions"]).df()) == []
+    assert len(os.listdir(tmp_path / "sessions" / "sessions")) == batches
+
+
 def test_stream_reads_no_neighbouring_table(spark, data_root, tmp_path):
     given = os.path.join(data_root, "sf0.001", "pings.parquet")
     for name in ("pings.parquet", "pings.parquet.old"):
