@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from telemetrix.functions.time import day_period
 from telemetrix.schema import DAY_PERIODS
 from telemetrix.session import new_output_path
-from telemetrix.streaming.source import ping_files
+from telemetrix.streaming.source import BATCH_BYTES, ping_files, state_on_disk
 
 COUNT_COLUMNS = [f"Associated_User_{p}_Count" for p in DAY_PERIODS]
 
@@ -46,12 +46,13 @@ def current_counts(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def start(spark: SparkSession, source_path: str, out_path: str, checkpoint: str,
-          max_files_per_trigger: int = 1):
-    stream = ping_files(spark, source_path, max_files_per_trigger)
-    return (counts_stream(stream).writeStream.outputMode("update")
-            .foreachBatch(_upsert_batch(out_path))
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+          batch_bytes: int = BATCH_BYTES):
+    stream = ping_files(spark, source_path, batch_bytes)
+    with state_on_disk(spark):
+        return (counts_stream(stream).writeStream.outputMode("update")
+                .foreachBatch(_upsert_batch(out_path))
+                .option("checkpointLocation", checkpoint)
+                .trigger(availableNow=True).start())
 
 
 def run_to_completion(spark: SparkSession, source_path: str, out_path: str | None = None,

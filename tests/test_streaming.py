@@ -72,3 +72,15 @@ def test_stream_reads_no_neighbouring_table(spark, data_root, tmp_path):
     spark.read.parquet(given).withColumn("_id", F.concat(F.lit("x"), "_id")).write.parquet(str(tmp_path / "pings.parquet2"))
     expected = duck(str(tmp_path)).execute(reference_sql()["stream_day_period_counts"]).df()
     assert diff(jobs.stream_day_period_counts(spark, str(tmp_path)), expected) == []
+
+
+def in_six_files(spark, given, tmp_path):
+    spark.read.parquet(os.path.join(given, "pings.parquet")).repartition(6).write.parquet(str(tmp_path / "pings.parquet"))
+
+
+def test_count_batches_follow_the_size_of_the_feed_not_its_files(spark, data_root, tmp_path):
+    given = os.path.join(data_root, "sf0.001")
+    in_six_files(spark, given, tmp_path)
+    expected = duck(given).execute(reference_sql()["stream_day_period_counts"]).df()
+    assert diff(jobs.stream_day_period_counts(spark, str(tmp_path), str(tmp_path / "out")), expected) == []
+    assert os.listdir(tmp_path / "out") == ["batch_id=0"]
