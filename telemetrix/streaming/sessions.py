@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from telemetrix.functions.time import micros_between
 from telemetrix.operators import sessions as sess
 from telemetrix.session import new_output_path
-from telemetrix.streaming.source import ping_files
+from telemetrix.streaming.source import BATCH_BYTES, ping_files, state_on_disk
 
 COLUMNS = ["user_id", "session_start", "session_end", "n_pings"]
 
@@ -61,11 +61,12 @@ def current_sessions(spark: SparkSession, root: str, before: int | None = None)
     return out.join(last, ["user_id", "batch_id"]).select(COLUMNS)
 
 
-def start(spark: SparkSession, source_path: str, root: str, checkpoint: str, max_files_per_trigger: int = 1):
-    stream = ping_files(spark, source_path, max_files_per_trigger).where("user_id is not null").dropDuplicates(["_id"])
-    return (stream.writeStream.foreachBatch(_process(spark, root))
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+def start(spark: SparkSession, source_path: str, root: str, checkpoint: str, batch_bytes: int = BATCH_BYTES):
+    stream = ping_files(spark, source_path, batch_bytes).where("user_id is not null").dropDuplicates(["_id"])
+    with state_on_disk(spark):
+        return (stream.writeStream.foreachBatch(_process(spark, root))
+                .option("checkpointLocation", checkpoint)
+                .trigger(availableNow=True).start())
 
 
 def run_to_completion(spark: SparkSession, source_path: str, root: str | None = None,

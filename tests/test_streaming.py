@@ -84,3 +84,16 @@ def test_count_batches_follow_the_size_of_the_feed_not_its_files(spark, data_roo
     expected = duck(given).execute(reference_sql()["stream_day_period_counts"]).df()
     assert diff(jobs.stream_day_period_counts(spark, str(tmp_path), str(tmp_path / "out")), expected) == []
     assert os.listdir(tmp_path / "out") == ["batch_id=0"]
+
+
+def test_session_batches_follow_the_size_of_the_feed_not_its_files(spark, data_root, tmp_path):
+    given = os.path.join(data_root, "sf0.001")
+    in_six_files(spark, given, tmp_path)
+    expected = duck(given).execute(reference_sql()["stream_sessions"]).df()
+    assert diff(jobs.stream_sessions(spark, str(tmp_path), str(tmp_path / "out")), expected) == []
+    assert os.listdir(tmp_path / "out" / "sessions") == ["batch_id=0"]
+    # A byte at a time makes a batch of each file, with the same sessions in the end.
+    root = str(tmp_path / "small")
+    stream_sessions.start(spark, str(tmp_path / "pings.parquet"), root, f"{root}-checkpoint", batch_bytes=1).awaitTermination()
+    assert diff(stream_sessions.current_sessions(spark, root), expected) == []
+    assert len(os.listdir(os.path.join(root, "sessions"))) == 6
