@@ -196,6 +196,23 @@ def test_near_copies_meet_past_looser_variants(spark):
     assert [got[i] for i in range(len(sets))] == group
 
 
+def test_no_link_is_left_out_among_variants_that_are_mostly_apart(spark):
+    rng = np.random.default_rng(5)
+    sets = []
+    for i in range(150):  # two variants are linked only if they happen to change several of the same words
+        new = rng.choice(200, 13, replace=False)
+        sets.append({f"w{k}" if k not in new else f"x{i}y{k}" for k in range(200)})
+    group = list(range(len(sets)))
+    for b in range(len(sets)):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    assert 20 < len(set(group)) < 140
+    docs = spark.createDataFrame([(i, " ".join(sorted(s))) for i, s in enumerate(sets)], "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in neardup.near_duplicates(docs, shingle_size=1).collect()}
+    assert [got[i] for i in range(len(sets))] == group
+
+
 def test_attention_gradients_and_scores(docs, empty, texts, tokenizer):
     rng = np.random.default_rng(3)
     counts = attention.Counts(np.arange(40.0), attention.frequency_ranks(np.arange(40.0)), np.zeros((attention.PREVIOUS, attention.COMMON)))
