@@ -2,35 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telemetrix.functions.text import is_blank
 
 
-def ping_quality_report(pings: DataFrame) -> DataFrame:
-    """Per column: rows as stored, NULLs, blank texts and distinct non-null values.
+def column_summary(table: DataFrame, name: str) -> DataFrame:
+    """Rows, NULLs, blank texts and distinct non-null values of one column, as one row.
 
-    One aggregation pass computes every count; the wide result is turned
-    into one row per column.
+    Equal values are combined first, so that only the column itself is read and
+    shuffled, once for each value.
     """
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for f in pings.schema.fields:
-        c = F.col(f"`{f.name}`")
-        aggs.append(F.count_if(c.isNull()).alias(f"null:{f.name}"))
-        blank = F.count_if(is_blank(c)) if isinstance(f.dataType, T.StringType) else F.lit(0).cast("long")
-        aggs.append(blank.alias(f"blank:{f.name}"))
-        aggs.append(F.count_distinct(c).alias(f"distinct:{f.name}"))
-    wide = pings.agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"),
-                 F.col(f"`null:{f.name}`").alias("n_null"),
-                 F.col(f"`blank:{f.name}`").alias("n_blank"),
-                 F.col(f"`distinct:{f.name}`").alias("n_distinct"))
-        for f in pings.schema.fields]))
-    return wide.select("n_rows", rows.alias("r")).select(
-        "r.column_name", "n_rows", "r.n_null", "r.n_blank", "r.n_distinct")
+    values = table.groupBy(F.col(f"`{name}`").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    value, n = F.col("value"), F.col("n")
+    blank = is_blank(value) if isinstance(table.schema[name].dataType, T.StringType) else F.lit(False)
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, n)), F.lit(0).cast("long"))
+
+    return values.agg(
+        rows_where(F.lit(True)).alias("n_rows"), rows_where(value.isNull()).alias("n_null"),
+        rows_where(blank).alias("n_blank"), F.count("value").alias("n_distinct")).select(
+            F.lit(name).alias("column_name"), "n_rows", "n_null", "n_blank", "n_distinct")
+
+
+def ping_quality_report(pings: DataFrame) -> DataFrame:
+    """Per column: rows as stored, NULLs, blank texts and distinct non-null values."""
+    return reduce(DataFrame.unionByName, [column_summary(pings, name) for name in pings.columns])
 
 
 def duplicate_pings(pings: DataFrame) -> DataFrame:
