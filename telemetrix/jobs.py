@@ -502,7 +502,8 @@ def doc_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table: user_id plus 153 features for every selected target."""
-    fr = feat.FeatureFrames(pings=_pings(spark, data_dir), cache=tables.read_address_cache(spark, data_dir),
+    pings = tables.distinct_pings_by_user(tables.read_pings(spark, data_dir))
+    fr = feat.FeatureFrames(pings=pings, cache=tables.read_address_cache(spark, data_dir),
                             places=tables.read_places(spark, data_dir))
     return materialize(feat.user_features(fr, _selected(spark, data_dir)), "feature-table")
 

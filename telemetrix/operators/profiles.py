@@ -119,20 +119,38 @@ def build_median() -> list[Column]:
     return [F.median("device_build").alias("Phone_Build_Median")]
 
 
+#: Ping columns that `user_profile_aggs` reads besides those behind derived ones.
+READINGS = ("battery", "battery_state", "speed", "altitude", "memory_used", "memory_total", "disk_available", "disk_total",
+            "pin_or_fingerprint_set")
+
+
+def sent_locales() -> list[Column]:
+    """`different_locales` from locales as sent.
+
+    A ping without one takes the user's most frequent locale, which is among
+    them anyway; only a user who never sends one has the default language.
+    """
+    sent = text.blank_to_null(F.col("preferred_locale"))
+    languages = F.collect_set(F.when(sent.isNotNull(), text.locale_language(sent)))
+    return [F.greatest(F.size(languages), F.lit(1)).cast("long").alias("different_locales")]
+
+
+def first_ping() -> list[Column]:
+    """Device and readings, as sent, of the earliest ping by (updatedAt, _id)."""
+    return [F.min_by(F.struct("device", "speed", "altitude", "battery_state"), F.struct("updatedAt", "_id")).alias("first")]
+
+
 def user_profile_aggs() -> list[Column]:
-    """Everything computed from a user's own pings in one pass."""
+    """Everything that a user's own pings tell without any statistic of a device, in one pass."""
     return (
         period_counts("Associated_User")
         + brand_flags(lambda b: f"user_associated_brand_{b}_count", "user_total_brands")
-        + carrier_flags(lambda c: f"user_carriers_{c}", "total_user_carriers")
         + page_counts("user_page_visit", "user_total_page_visits")
         + health_ratios()
         + entry_and_timing_counts()
-        + os_version_summary()
-        + locale_diversity()
-        + first_reading()
+        + sent_locales()
+        + first_ping()
         + own_battery_medians()
-        + build_median()
     )
 
 

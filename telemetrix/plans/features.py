@@ -10,14 +10,17 @@ once per target.
 
 from __future__ import annotations
 
+import functools
+import operator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telemetrix.functions import geo, time
 from telemetrix.operators import address, clustering, enrich, graph, locations, peers, profiles, rollups, sessions
-from telemetrix.schema import (BRAND_BUCKETS, CARRIER_BUCKETS, DAY_PERIODS, FEATURE_COLUMNS, MOVEMENT_STATS,
-                               NULLABLE_FEATURES, PAGES, PING_COLUMNS, feature_type)
+from telemetrix.schema import (BRAND_BUCKETS, CARRIER_BUCKETS, CLASSES, DAY_PERIODS, FEATURE_COLUMNS, MOVEMENT_STATS,
+                               NULLABLE_FEATURES, PAGES, feature_type)
 from telemetrix.session import materialize
 
 DEFAULT_RADIUS = 0.02
@@ -37,7 +40,7 @@ class FeatureFrames:
     places: DataFrame | None = None
     radius: float = DEFAULT_RADIUS
     parts: frozenset[str] = enrich.ALL_PARTS
-    also: tuple[str, ...] = tuple(PING_COLUMNS)
+    also: tuple[str, ...] = profiles.READINGS
     _memo: dict = field(default_factory=dict)
 
     def _get(self, name, build, keep: bool = False):
@@ -60,7 +63,7 @@ class FeatureFrames:
         def build():
             texts = ["url", "brand", "carrier", "os_version", "preferred_locale", "platform", "lat3", "lon3"]
             return enrich.enrich(self.base, self.parts).drop(*texts)
-        return self._get("enriched", build, keep=self.parts == enrich.ALL_PARTS)
+        return self._get("enriched", build)
 
     @property
     def edges(self) -> DataFrame:
@@ -93,26 +96,111 @@ class FeatureFrames:
         """User pings with the class of their time of day."""
         return pings.join(self.timing_classes.select("user_id", "second_of_day", "timing_class"), ["user_id", "second_of_day"])
 
+    @property
+    def device_fills(self) -> DataFrame:
+        """Per device, the statistics that fill gaps of its pings."""
+        def build():
+            which = set().union(*(enrich.PARTS[p][1] for p in self.parts))
+            return self.base.where(F.col("device").isNotNull()).groupBy("device").agg(
+                *[c.alias(name) for name, c in enrich.device_fill_exprs(which).items()])
+        return self._get("device_fills", build, keep=True)
+
+    @property
+    def user_means(self) -> DataFrame:
+        """Per user, mean speed and altitude (`usr_speed`, `usr_altitude`) with gaps filled from the device.
+
+        Pings are combined by user and device first. A device's mean then
+        counts once for each of the pings that it fills.
+        """
+        def build():
+            sums = [f(c).alias(f"{name}_{c}") for c in ("speed", "altitude") for name, f in (("sum", F.sum), ("n", F.count))]
+            pairs = self.base.where(F.col("user_id").isNotNull()).groupBy("user_id", "device").agg(
+                F.count(F.lit(1)).alias("n"), *sums).join(self.device_fills, "device", "left")
+
+            def mean(c: str):
+                filled = F.when(F.col(f"dev_{c}").isNotNull(), F.col("n") - F.col(f"n_{c}")).otherwise(0)
+                total = F.coalesce(f"sum_{c}", F.lit(0.0)) + filled * F.coalesce(f"dev_{c}", F.lit(0.0))
+                return F.try_divide(F.sum(total), F.sum(F.col(f"n_{c}") + filled)).alias(f"usr_{c}")
+            return pairs.groupBy("user_id").agg(mean("speed"), mean("altitude"))
+        return self._get("user_means", build, keep=True)
+
+    @property
+    def classed(self) -> DataFrame:
+        """User pings with the class of their place, or null without one.
+
+        Only pings with a gap meet the statistics of their device.
+        """
+        def build():
+            axes = {"lat_k": geo.grid3(F.col("latitude")), "lon_k": geo.grid3(F.col("longitude"))}
+            values = {c: F.col(c) for c in ("battery", "speed", "altitude") if c in self.base.columns}
+            rows = self.base.where(F.col("user_id").isNotNull()).select(
+                "user_id", "device", "_id", "updatedAt", *[c.alias(name) for name, c in (axes | values).items()])
+            filled = [c for c in rows.columns if f"dev_{c}" in self.device_fills.columns]
+            gap = F.col("device").isNotNull() & functools.reduce(operator.or_, [F.col(c).isNull() for c in filled])
+            mended = rows.where(gap).join(self.device_fills, "device").select(
+                *[F.coalesce(c, f"dev_{c}").alias(c) if c in filled else c for c in rows.columns])
+            classes = self.location_classes.select("user_id", "lat_k", "lon_k", "location_class")
+            return rows.where(~gap).unionByName(mended).drop("device").join(
+                classes, ["user_id", "lat_k", "lon_k"], "left").drop("lat_k", "lon_k")
+        return self._get("classed", build, keep=True)
+
     @property
     def sessions(self) -> DataFrame:
         def build():
-            rows = self.with_location_class(self.enriched, "inner")
+            rows = self.classed.where(F.col("location_class").isNotNull())
             return sessions.session_table(sessions.sessionize(rows.select("user_id", "_id", "updatedAt", "location_class")))
         return self._get("sessions", build)
 
     @property
     def user_profile(self) -> DataFrame:
-        """One pass over the user's classed pings for every own-ping feature."""
+        """What each user's pings say as sent, in one pass."""
         def build():
-            aggs = (profiles.user_profile_aggs()
-                    + sessions.battery_by_location_timing_aggs()
-                    + sessions.sensors_by_class_aggs("location_class", "location")
-                    + sessions.entries_by_class_aggs("location_class", "location")
-                    + sessions.sensors_by_class_aggs("timing_class", "timing")
-                    + sessions.entries_by_class_aggs("timing_class", "timing"))
-            return self.with_timing_class(self.with_location_class(self.enriched)).groupBy("user_id").agg(*aggs)
+            pings = self.base.where(F.col("user_id").isNotNull())
+            return enrich.enrich(pings, {"time", "page", "brand"}).groupBy("user_id").agg(*profiles.user_profile_aggs())
         return self._get("user_profile", build, keep=True)
 
+    def user_carriers_and_versions(self) -> DataFrame:
+        """Per user, carriers and OS versions with gaps filled from the device; each combination is looked at once."""
+        sent = self.base.where(F.col("user_id").isNotNull()).select("user_id", "device", "carrier", "os_version").distinct()
+        filled = enrich.finish_os(enrich.finish_carrier(
+            sent.join(self.device_fills.select("device", "dev_carrier", "dev_os"), "device", "left")))
+        return filled.groupBy("user_id").agg(
+            *profiles.carrier_flags(lambda c: f"user_carriers_{c}", "total_user_carriers"), *profiles.os_version_summary())
+
+    def user_builds(self) -> DataFrame:
+        """Per user, the median over their pings of each device's median build."""
+        return self.edges.join(self.device_fills.select("device", "dev_build"), "device").groupBy("user_id").agg(
+            F.percentile("dev_build", 0.5, F.col("n_pings")).alias("Phone_Build_Median"))
+
+    def first_readings(self) -> DataFrame:
+        """Per user, the readings of their earliest ping, with gaps filled."""
+        first = self.user_profile.select("user_id", "first.*")
+        filled = first.join(self.device_fills.select("device", "dev_speed", "dev_altitude"), "device", "left").join(
+            self.user_means, "user_id", "left")
+        return filled.select("user_id", "battery_state", *[
+            F.coalesce(c, f"dev_{c}", f"usr_{c}", F.lit(0.0)).alias(c) for c in ("speed", "altitude")])
+
+    def user_classes(self) -> DataFrame:
+        """Per user, readings and entries in each location and timing class.
+
+        A timing class is one stretch of the day, so its first and last second
+        tell it, and pings meet one row for their user.
+        """
+        of_class = {k: F.when(F.col("timing_class") == f"class_{k}", F.col("second_of_day")) for k in CLASSES}
+        stretches = self.timing_classes.groupBy("user_id").agg(
+            *[f(c).alias(f"{name}_{k}") for k, c in of_class.items() for name, f in (("from", F.min), ("to", F.max))])
+        rows = self.classed.select("user_id", "location_class", time.second_of_day(F.col("updatedAt")).alias("second_of_day"),
+                                   "battery", "speed", "altitude").repartition("user_id")
+        timed = rows.join(stretches, "user_id").join(self.user_means, "user_id")
+        timing_class = F.coalesce(*[
+            F.when(F.col("second_of_day").between(F.col(f"from_{k}"), F.col(f"to_{k}")), F.lit(f"class_{k}")) for k in CLASSES])
+        return timed.select("user_id", "location_class", timing_class.alias("timing_class"), "battery", *[
+            F.coalesce(c, f"usr_{c}", F.lit(0.0)).alias(f"{c}_filled") for c in ("speed", "altitude")]
+        ).groupBy("user_id").agg(
+            *sessions.battery_by_location_timing_aggs(),
+            *sessions.sensors_by_class_aggs("location_class", "location"), *sessions.entries_by_class_aggs("location_class", "location"),
+            *sessions.sensors_by_class_aggs("timing_class", "timing"), *sessions.entries_by_class_aggs("timing_class", "timing"))
+
     @property
     def modal(self) -> DataFrame:
         return self._get("modal", lambda: locations.modal_location(self.base))
@@ -196,14 +284,21 @@ def conform_features(users: DataFrame, *frames: DataFrame) -> DataFrame:
 
 
 def user_features(frames: FeatureFrames, selected: DataFrame) -> DataFrame:
-    """Feature rows for the selected targets that have at least one device."""
+    """Feature rows for the selected targets that have at least one device.
+
+    Frames that take much sorting are stored first. Otherwise all would be
+    computed in the tasks of the last join, and share their memory.
+    """
     users = selected.join(frames.edges.select("user_id").distinct(), "user_id", "left_semi")
-    up = frames.user_profile.select("*", *profiles.first_reading_columns()).drop("first")
     user_points = locations.point_counts(frames.user_points, "user_id", "user_different_locations_visited")
     user_move = locations.pairwise_spread(frames.user_points, "user_id", "User")
-    dwell = sessions.dwell_by_location(frames.sessions)
-    return conform_features(users, up, frames.battery, user_points, user_move, frames.rolled_device_profiles(),
-                            frames.rolled_device_movement(), frames.sharing(), dwell, frames.address_flags)
+    dwell = materialize(sessions.dwell_by_location(frames.sessions), "dwell")
+    classes = materialize(frames.user_classes(), "user-classes")
+    filled = materialize(frames.user_carriers_and_versions().join(frames.first_readings(), "user_id").join(
+        frames.user_builds(), "user_id", "left"), "filled-profile")
+    return conform_features(users, frames.user_profile, filled, classes, frames.battery, user_points, user_move,
+                            frames.rolled_device_profiles(), frames.rolled_device_movement(), frames.sharing(), dwell,
+                            frames.address_flags)
 
 
 def pings_behind(pings: DataFrame, users: DataFrame) -> DataFrame:

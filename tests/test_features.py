@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from telemetrix import jobs
 from telemetrix.schema import FEATURE_COLUMNS
+from telemetrix.sources.tables import distinct_pings_by_user
 
 from compare import diff
 
@@ -58,3 +59,12 @@ def test_table_agrees_with_job(spark, table, name):
     if PARTS[name] is not None:
         part = part.fillna(PARTS[name], subset=cols)
     assert diff(ft.select("user_id", *cols), part.toPandas()) == []
+
+
+def test_pings_of_a_user_lie_together(spark):
+    rows = [(f"p{i % 900}", None if i % 900 % 30 == 0 else i % 900 % 30, i % 900) for i in range(1000)]
+    pings = spark.createDataFrame(rows, "_id string, user_id long, battery long").repartition(6)
+    got = distinct_pings_by_user(pings).withColumn("part", F.spark_partition_id())
+    assert sorted(r._id for r in got.collect()) == sorted({r[0] for r in rows})
+    parts = got.where("user_id is not null").groupBy("user_id").agg(F.count_distinct("part").alias("n"))
+    assert {r.n for r in parts.collect()} == {1}
