@@ -538,7 +538,7 @@ def user_features_incremental(spark: SparkSession, data_dir: str, features: str
     """
     table = _kept_table(spark, features, "feature-table", tables.read_table(spark, data_dir, "feature_table"))
     table.replace(feat.incremental_update(
-        _pings(spark, data_dir), tables.read_address_cache(spark, data_dir), tables.read_places(spark, data_dir),
+        tables.read_pings(spark, data_dir), tables.read_address_cache(spark, data_dir), tables.read_places(spark, data_dir),
         _selected(spark, data_dir), table.read()))
     return table.read()
 

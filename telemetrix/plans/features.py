@@ -22,6 +22,7 @@ from telemetrix.operators import address, clustering, enrich, graph, locations,
 from telemetrix.schema import (BRAND_BUCKETS, CARRIER_BUCKETS, CLASSES, DAY_PERIODS, FEATURE_COLUMNS, MOVEMENT_STATS,
                                NULLABLE_FEATURES, PAGES, feature_type)
 from telemetrix.session import materialize
+from telemetrix.sources.tables import distinct_pings_by_user
 
 DEFAULT_RADIUS = 0.02
 
@@ -307,12 +308,12 @@ def pings_behind(pings: DataFrame, users: DataFrame) -> DataFrame:
     These are all pings of their devices, and all pings of everyone who used
     one of them, whose readings fill gaps.
     """
-    used = pings.where("user_id is not null and device is not null").select("user_id", "device").distinct()
+    used = materialize(pings.where("user_id is not null and device is not null").select("user_id", "device").distinct())
     devices = used.join(users, "user_id", "left_semi").select("device").distinct()
     people = used.join(devices, "device", "left_semi").select("user_id").unionByName(users.select("user_id")).distinct()
-    return (pings.join(people.withColumn("by_user", F.lit(True)), "user_id", "left")
-            .join(devices.withColumn("by_device", F.lit(True)), "device", "left")
-            .where("by_user or by_device").select(pings.columns))
+    # Whoever used one of the devices is among the people, so only pings without a user are told by device.
+    return pings.where("user_id is not null").join(people, "user_id", "left_semi").unionByName(
+        pings.where("user_id is null").join(devices, "device", "left_semi").select(pings.columns)).select(pings.columns)
 
 
 def due_users(pings: DataFrame, selected: DataFrame, table: DataFrame) -> DataFrame:
@@ -341,7 +342,7 @@ def incremental_update(pings: DataFrame, cache: DataFrame, places: DataFrame, se
     """
     due = materialize(due_users(pings, selected, table), "due-users")
     counted = pings.agg(F.max("createdAt")).first()[0]
-    frames = FeatureFrames(pings=pings_behind(pings, due), cache=cache, places=places)
+    frames = FeatureFrames(pings=distinct_pings_by_user(pings_behind(pings, due)), cache=cache, places=places)
     fresh = materialize(user_features(frames, due).withColumn(
         "computed_at", F.lit(counted).cast("timestamp_ntz")), "new-features")
     columns = ["user_id", "computed_at", *FEATURE_COLUMNS]

@@ -79,3 +79,12 @@ def test_absent_features_are_zero_and_typed(spark):
     out = features.conform_features(spark.range(2).withColumnRenamed("id", "user_id"))
     assert dict(out.dtypes) == {"user_id": "bigint"} | {c: feature_type(c) for c in FEATURE_COLUMNS}
     assert all(float(v) == 0 for r in out.collect() for v in r[1:])
+
+
+def test_pings_behind_users_are_shuffled_once(spark):
+    rows = [("a", 1, "x"), ("b", 2, "x"), ("c", 2, "y"), ("d", None, "x"), ("e", None, "y"), ("f", 3, "y"), ("g", 1, None),
+            ("h", None, None)]
+    pings = spark.createDataFrame(rows, "_id string, user_id long, device string")
+    got = features.pings_behind(pings, spark.createDataFrame([(1,)], "user_id long"))
+    assert sorted(r._id for r in got.collect()) == ["a", "b", "c", "d", "g"]
+    assert "LeftOuter" not in got._jdf.queryExecution().optimizedPlan().toString()
