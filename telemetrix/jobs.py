@@ -525,7 +525,8 @@ def user_features_from_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table computed from raw JSON documents."""
     docs = tables.read_ping_docs(spark, data_dir)
     pings = ping_docs.as_ping_table(ping_docs.latest_documents(docs))
-    fr = feat.FeatureFrames(pings=pings, cache=tables.read_address_cache(spark, data_dir),
+    by_user = pings.repartition(F.coalesce("user_id", F.xxhash64("_id")))  # as in `distinct_pings_by_user`
+    fr = feat.FeatureFrames(pings=by_user, cache=tables.read_address_cache(spark, data_dir),
                             places=tables.read_places(spark, data_dir))
     return feat.user_features(fr, _selected(spark, data_dir))
 
