@@ -172,6 +172,13 @@ def test_contamination_matches_direct_search(spark, docs, empty, texts):
     assert contamination.contamination(docs, bench.limit(0)).where("contaminated").count() == 0
 
 
+def test_only_texts_with_candidates_take_their_words_along(docs):
+    bench = docs.where("doc_id = 8").selectExpr("doc_id item_id", "text")
+    few, many = (contamination.contamination(docs, bench, broadcast_rows=n) for n in (200_000, 90))
+    assert "THEN w" in many._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(many.collect()) == sorted(few.collect()) and many.where("contaminated").count() == 2
+
+
 def test_near_duplicates(docs, empty):
     got = {r.doc_id: (r.component_id, r.kept) for r in neardup.near_duplicates(docs).collect()}
     assert got[5] == (5, True) and got[6] == got[7] == (5, False)
