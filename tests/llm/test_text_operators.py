@@ -220,6 +220,20 @@ def test_no_link_is_left_out_among_variants_that_are_mostly_apart(spark):
     assert [got[i] for i in range(len(sets))] == group
 
 
+def test_variants_too_far_apart_form_few_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    texts = []
+    for i in range(400):  # made-up variants of one text; the last two are near copies of each other
+        new = set(rng.choice(200, 30, replace=False)) if i < 399 else new - {min(new)}
+        texts.append(" ".join(f"w{k}" if k not in new else f"x{min(i, 398)}y{k}" for k in range(200)))
+    compared, confirmed = [], neardup.confirmed
+    monkeypatch.setattr(neardup, "confirmed", lambda pairs, *more: compared.append(pairs.count()) or confirmed(pairs, *more))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in neardup.near_duplicates(docs, shingle_size=1).collect()}
+    assert got == {i: min(i, 398) for i in range(400)}
+    assert len(compared) == 2 and compared[1] < 400
+
+
 def test_attention_gradients_and_scores(docs, empty, texts, tokenizer):
     rng = np.random.default_rng(3)
     counts = attention.Counts(np.arange(40.0), attention.frequency_ranks(np.arange(40.0)), np.zeros((attention.PREVIOUS, attention.COMMON)))
