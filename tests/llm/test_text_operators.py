@@ -80,6 +80,28 @@ def test_repeated_passages_match_direct_search(spark):
     assert got == expected and sum(map(len, gone)) > 40 and "Short heading" in got[1]
 
 
+def test_passages_inside_lines_match_direct_search(spark):
+    # Made-up texts of one line each: a passage starts and ends among other words, or a text repeats itself.
+    passage = words(75, 900).split()
+    texts = [" ".join([*words(20 + 3 * i, 901 + i).split(), *passage[i:i + 70 - 5 * (i % 5)], *words(40, 950 + i).split()])
+             for i in range(10)]
+    texts += ["so so " * 60, "it goes on " * 40, "so " * 70 + "it goes on " * 30, texts[3], texts[4].upper() + " " + texts[4], None]
+    gone, seen = {}, {}
+    for i, text in enumerate(texts):
+        own = (text or "").lower().split()
+        gone[i] = set()
+        for a in range(len(own) - 49):
+            first = seen.setdefault(tuple(own[a:a + 50]), (i, a))
+            if first != (i, a):
+                gone[i] |= set(range(max(a, first[1] + 50) if first[0] == i else a, a + 50))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
+    got = repeats.remove_repeats(rows, min_words=10_000).collect()
+    assert {r.doc_id: (r.text or "").split() for r in got} == {
+        i: [w for k, w in enumerate((t or "").split()) if k not in gone[i]] for i, t in enumerate(texts)}
+    assert sum(map(bool, gone.values())) > 10
+    assert all(s.kept_in <= r.doc_id for r in got for s in r.removed)
+
+
 def test_repeated_strings_match_direct_search(docs, empty, texts):
     data = {i: (t or "").encode() for i, t in enumerate(texts)}
     length, seen = 60, {}
