@@ -91,15 +91,16 @@ def test_passages_inside_lines_match_direct_search(spark):
         own = (text or "").lower().split()
         gone[i] = set()
         for a in range(len(own) - 49):
-            first = seen.setdefault(tuple(own[a:a + 50]), (i, a))
-            if first != (i, a):
-                gone[i] |= set(range(max(a, first[1] + 50) if first[0] == i else a, a + 50))
+            if seen.setdefault(tuple(own[a:a + 50]), i) != i:
+                gone[i] |= set(range(a, a + 50))
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
     got = repeats.remove_repeats(rows, min_words=10_000).collect()
     assert {r.doc_id: (r.text or "").split() for r in got} == {
         i: [w for k, w in enumerate((t or "").split()) if k not in gone[i]] for i, t in enumerate(texts)}
-    assert sum(map(bool, gone.values())) > 10
-    assert all(s.kept_in <= r.doc_id for r in got for s in r.removed)
+    assert sum(map(bool, gone.values())) > 10 and not gone[10]  # a text may repeat itself
+    for s, r in ((s, r) for r in got for s in r.removed):
+        first = tuple(texts[r.doc_id][s.start:s.end].lower().split()[:50])
+        assert s.kept_in == seen[first] < r.doc_id
 
 
 def test_repeated_strings_match_direct_search(docs, empty, texts):
